@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.session import lake_dir, new_run_id
 
 VERSION_PREFIX = "v="
+PART_PREFIX = "part="
 
 
 class TableStore:
@@ -39,6 +40,13 @@ class TableStore:
 
     def versions(self, name: str) -> list[str]:
         """Committed version folders of a table, oldest first."""
+        return self._committed(name, VERSION_PREFIX)
+
+    def parts(self, name: str) -> list[str]:
+        """Committed appended parts of a table, oldest first."""
+        return self._committed(name, PART_PREFIX)
+
+    def _committed(self, name: str, prefix: str) -> list[str]:
         base = self.path(name)
         if not self._exists(base):
             return []
@@ -46,7 +54,7 @@ class TableStore:
         found = []
         for status in fs.listStatus(jpath):
             child = status.getPath()
-            if status.isDirectory() and child.getName().startswith(VERSION_PREFIX):
+            if status.isDirectory() and child.getName().startswith(prefix):
                 if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                     found.append(child.toString())
         return sorted(found)
@@ -58,11 +66,37 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
+    @staticmethod
+    def _stamp(prefix: str) -> str:
+        return f"{prefix}{int(time.time() * 1000):015d}-{new_run_id()}"
+
+    def append(self, df: DataFrame, name: str, part: str | None = None) -> str:
+        """Add rows to an append-only table as a new committed part; returns the part's path.
+        With ``part`` given (e.g. a batch id) a part that is already committed is not written
+        again, which makes replays idempotent."""
+        if part is not None:
+            done = [p for p in self.parts(name) if p.rsplit("/", 1)[-1].startswith(f"{PART_PREFIX}{part}~")]
+            if done:
+                return done[0]
+            folder = f"{PART_PREFIX}{part}~{new_run_id()}"
+        else:
+            folder = self._stamp(PART_PREFIX)
+        target = f"{self.path(name)}/{folder}"
+        df.write.mode("errorifexists").parquet(target)
+        return target
+
+    def read_appended(self, name: str, schema: str | None = None) -> DataFrame:
+        found = self.parts(name)
+        if not found:
+            if schema is None:
+                raise FileNotFoundError(f"table {name} has no committed part under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*found)
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               fmt: str = "parquet") -> DataFrame:
         """Write a new version of ``name`` and return it read back (which also cuts lineage)."""
-        version = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{new_run_id()}"
-        target = f"{self.path(name)}/{version}"
+        target = f"{self.path(name)}/{self._stamp(VERSION_PREFIX)}"
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
