@@ -54,6 +54,24 @@ def normalized(rows, places: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, (float, decimal.Decimal)) and isinstance(y, (float, decimal.Decimal)):
+        return math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9)
+    return _norm(x, 9) == _norm(y, 9)
+
+
+def _close_rows(srows, drows) -> bool:
+    """Equal up to floating-point summation order: sort by the exact columns first, then by the
+    numbers, and compare the numbers with a relative tolerance."""
+    def key(r):
+        exact = tuple((v is None, str(_norm(v, 9))) for v in r if not isinstance(v, (float, decimal.Decimal)))
+        approx = tuple((v is None, float(v) if v is not None else 0.0) for v in r
+                       if isinstance(v, (float, decimal.Decimal)) or v is None)
+        return exact, approx
+    return all(all(_close(x, y) for x, y in zip(r, s))
+               for r, s in zip(sorted(srows, key=key), sorted(drows, key=key)))
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     rows = [tuple(r) for r in df.collect()]
     rows = [tuple(v.asDict(recursive=True) if hasattr(v, "asDict") else v for v in r) for r in rows]
@@ -71,6 +89,8 @@ def compare(df, source_dir: str, sql: str, places: int = 6) -> list[str]:
     a, b = normalized(srows, places), normalized(drows, places)
     if len(a) != len(b):
         problems.append(f"row count differs: spark {len(a)} vs sql {len(b)}")
+    if a != b and len(a) == len(b) and _close_rows(srows, drows):
+        return problems
     if a != b:
         sa, sb = set(a), set(b)
         only_a = [r for r in a if r not in sb][:3]
