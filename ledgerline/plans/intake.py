@@ -134,6 +134,27 @@ def apply_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(newer, F.col("_b_batch_id")).otherwise(F.col("last_batch_id")).alias("last_batch_id"))
 
 
+def merge_batches(state: DataFrame, applicable: DataFrame) -> DataFrame:
+    """Apply any number of batches to the keyed table in one aggregate, equal to applying them one
+    by one in ascending batch_id: per order the oldest insert and the newest update win. Rows of a
+    batch already applied tie with the state's own values, so a replay changes nothing."""
+    insert_cols = ("customer_name", "order_date", "quantity")
+    update_cols = ("total_amount", "status")
+    old = state.select("order_id",
+                       F.struct(F.col("first_batch_id").alias("b"), *insert_cols).alias("_ins"),
+                       F.struct(F.col("last_batch_id").alias("b"), *update_cols).alias("_upd"))
+    new = applicable.select("order_id",
+                            F.struct(F.col("batch_id").alias("b"), *insert_cols).alias("_ins"),
+                            F.struct(F.col("batch_id").alias("b"), *update_cols).alias("_upd"))
+    agg = old.unionByName(new).groupBy("order_id").agg(
+        F.min_by("_ins", F.col("_ins.b")).alias("_ins"), F.max_by("_upd", F.col("_upd.b")).alias("_upd"))
+    return agg.select("order_id", *[F.col(f"_ins.{c}").alias(c) for c in insert_cols],
+                      *[F.col(f"_upd.{c}").alias(c) for c in update_cols],
+                      F.col("_ins.b").alias("first_batch_id"), F.col("_upd.b").alias("last_batch_id")
+                      ).select("order_id", "customer_name", "order_date", "quantity", "total_amount", "status",
+                               "first_batch_id", "last_batch_id")
+
+
 def empty_orders_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "order_id bigint, customer_name string, order_date date, quantity bigint, "
                                      "total_amount decimal(10,2), status string, first_batch_id bigint, "

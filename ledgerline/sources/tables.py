@@ -129,3 +129,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.__getattr__(name)
+
+
+def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
+                ) -> DataFrame:
+    """A table of a source folder read as a file stream with its declared schema; new files
+    named like the table (e.g. ``events.parquet``) that land in the folder are picked up."""
+    reader = spark.readStream.schema(declared_schema(name)).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
