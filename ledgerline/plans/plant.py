@@ -317,3 +317,50 @@ def production_row_policy_job(spark: SparkSession, source_dir: str) -> DataFrame
     assignments = spark.createDataFrame(list(PLANNER_ASSIGNMENTS), "user_email string, plant_id string")
     production = Tables(spark, source_dir).production
     return row_policy(production, "plant_id", assignments, "planner.a@example.invalid", "PLANNER")
+
+
+# --------------------------------------------------------------------------- downtime regression
+
+FACTORS = ("availability_pct", "performance_pct", "quality_pct")
+TEST_BUCKETS = 5  # rows whose hash falls in bucket 0 of 5 are the 20 percent test set
+
+
+def downtime_regression(production: DataFrame):
+    """Least squares of downtime on the three OEE factors, fit on 80 percent of usable runs and
+    scored on the rest. Returns (one-row result, fitted model)."""
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    cols = [*FACTORS, "downtime_minutes"]
+    usable = production.distinct()
+    for c in cols:
+        usable = usable.filter(F.col(c).isNotNull())
+    for c in FACTORS:
+        usable = usable.filter(F.col(c).between(0, 1))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in production.columns]), F.lit(TEST_BUCKETS))
+    rows = VectorAssembler(inputCols=list(FACTORS), outputCol="features").transform(
+        usable.withColumn("_test", bucket == 0).withColumn("label", F.col("downtime_minutes").cast("double")))
+    train, test = rows.filter(~F.col("_test")), rows.filter(F.col("_test"))
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal",
+                             fitIntercept=True).fit(train)
+    scored = model.transform(test)
+    mse = RegressionEvaluator(labelCol="label", metricName="mse").evaluate(scored)
+    r2 = RegressionEvaluator(labelCol="label", metricName="r2").evaluate(scored)
+    coef = [float(x) for x in model.coefficients]
+    counts = rows.agg(F.count_if(~F.col("_test")).alias("train_rows"), F.count_if(F.col("_test")).alias("test_rows"))
+    result = counts.select(F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"),
+                           F.lit(coef[0]).alias("coef_availability"), F.lit(coef[1]).alias("coef_performance"),
+                           F.lit(coef[2]).alias("coef_quality"), F.lit(float(model.intercept)).alias("intercept"),
+                           F.lit(mse).alias("mse"), F.lit(r2).alias("r2"))
+    return result, model
+
+
+def downtime_regression_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, store the model and append the run's metrics to the regression log."""
+    store = TableStore(spark, "plant")
+    result, model = downtime_regression(Tables(spark, source_dir).production)
+    model.write().save(f"{store.path('downtime_model')}/{TableStore._stamp('v=')}")
+    logged = store.write(result.withColumn("logged_at", F.current_timestamp()), "downtime_regression_run")
+    store.append(logged, "downtime_regression_log")
+    return logged.drop("logged_at")
