@@ -133,9 +133,18 @@ class Tables:
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    """A table of a source folder read as a file stream with its declared schema; new files
-    named like the table (e.g. ``events.parquet``) that land in the folder are picked up."""
-    reader = spark.readStream.schema(declared_schema(name)).option("pathGlobFilter", f"{name}.parquet")
+    """A table of a source folder read as a file stream with its declared schema.
+
+    When ``<name>.parquet`` is a folder its files are streamed (new files landing in it are
+    picked up); when it is a single file, the source folder is streamed with a filter on that
+    file name."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
