@@ -51,6 +51,7 @@ class Metric:
     description: str = ""
     fill: object | None = None  # value when the metric's table has no row for a group (e.g. 0 for counts)
     cast: str | None = None
+    needs: tuple[str, ...] = ()  # parent tables (many-to-one) whose columns the expression reads
 
 
 class UnreachableDimension(ValueError):
@@ -158,7 +159,7 @@ class BoundModel:
             per_table.setdefault(x.table, []).append(x)
         results = []
         for table, tmets in per_table.items():
-            base = self._base(table, dim_tables)
+            base = self._base(table, dim_tables | {t for x in tmets for t in x.needs})
             if where:
                 base = base.filter(F.expr(self._qualify(where, table_names)))
             keys = [F.expr(self._qualify(d.expr, table_names)).alias(d.name) for d in dims]

@@ -9,10 +9,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.metrics import Dimension, Metric, MetricModel, Relationship, Table
 from ledgerline.operators.relational import broadcast_if_small, union_all
 from ledgerline.sources.tables import Tables
 
 
+def supply_chain_model() -> MetricModel:
+    """The governed supply-chain model over the shared order tables: lines roll up to orders,
+    orders to customers, customers to nations and nations to regions."""
+    return MetricModel(
+        name="supply_chain",
+        tables=[Table("lineitem", (), "one row per order line"), Table("orders", ("o_orderkey",)),
+                Table("customer", ("c_custkey",)), Table("nation", ("n_nationkey",)),
+                Table("region", ("r_regionkey",)), Table("part", ("p_partkey",))],
+        relationships=[Relationship("lineitem", "orders", (("l_orderkey", "o_orderkey"),)),
+                       Relationship("lineitem", "part", (("l_partkey", "p_partkey"),)),
+                       Relationship("orders", "customer", (("o_custkey", "c_custkey"),)),
+                       Relationship("customer", "nation", (("c_nationkey", "n_nationkey"),)),
+                       Relationship("nation", "region", (("n_regionkey", "r_regionkey"),))],
+        dimensions=[
+            Dimension("region", "region", "region.r_name"), Dimension("nation", "nation", "nation.n_name"),
+            Dimension("customer", "customer", "customer.c_name"),
+            Dimension("segment", "customer", "customer.c_mktsegment"),
+            Dimension("order_month", "orders", "trunc(to_date(orders.o_orderdate), 'month')"),
+            Dimension("order_priority", "orders", "orders.o_orderpriority"),
+            Dimension("order_status", "orders", "orders.o_orderstatus"),
+            Dimension("category", "part", "split(part.p_type, ' ')[0]"), Dimension("brand", "part", "part.p_brand"),
+            Dimension("return_flag", "lineitem", "lineitem.l_returnflag"),
+            Dimension("line_status", "lineitem", "lineitem.l_linestatus"),
+            Dimension("ship_month", "lineitem", "trunc(to_date(lineitem.l_shipdate), 'month')"),
+        ],
+        metrics=[
+            Metric("revenue", "lineitem", "sum(lineitem.l_extendedprice * (1 - lineitem.l_discount))"),
+            Metric("distinct_orders", "orders", "count(distinct orders.o_orderkey)", fill=0, cast="bigint"),
+            Metric("total_quantity", "lineitem", "sum(lineitem.l_quantity)"),
+            Metric("avg_unit_price", "lineitem", "avg(try_divide(lineitem.l_extendedprice, lineitem.l_quantity))"),
+            Metric("avg_discount", "lineitem", "avg(lineitem.l_discount)"),
+            Metric("avg_days_to_ship", "lineitem",
+                   "avg(datediff(to_date(lineitem.l_shipdate), to_date(orders.o_orderdate)))", needs=("orders",)),
+            Metric("line_count", "lineitem", "count(1)", fill=0, cast="bigint"),
+            Metric("order_value", "orders", "sum(orders.o_totalprice)"),
+        ],
+    )
+
+
 def net_revenue(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Every line with its part and net revenue after discount (a fraction)."""
     p = broadcast_if_small(part.select("p_partkey", "p_name", "p_type"))

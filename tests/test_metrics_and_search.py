@@ -70,3 +70,25 @@ def test_bm25_matches_brute_force_with_ties_and_copies(spark):
     q = spark.createDataFrame(queries, "item_id bigint, text string")
     got = sorted((r.item_id, r.rank, r.doc_id) for r in bm25_topk(d, q, k=3).collect())
     assert got == brute_force_bm25(docs, queries, k=3)
+
+
+def test_supply_chain_model_agrees_with_the_pre_aggregated_metrics(spark, sf_small):
+    from ledgerline.plans import supply_chain as S
+
+    t = Tables(spark, sf_small)
+    frames = {n: t[n] for n in ("lineitem", "orders", "customer", "nation", "region", "part")}
+    model = S.supply_chain_model().bind(frames)
+    by_model = {r.region: r for r in model.query(["region"], ["revenue", "line_count", "avg_days_to_ship"]).collect()}
+    direct = S.supply_chain_metrics(t.orders, t.lineitem, t.customer, t.nation, t.region)
+    for r in direct.groupBy("r_name").agg(F.sum("revenue").alias("rev"), F.sum("line_count").alias("n")).collect():
+        assert abs(by_model[r.r_name].revenue - r.rev) <= 1e-6 * abs(r.rev)
+        assert by_model[r.r_name].line_count == r.n
+
+
+def test_read_csv_binds_columns_by_position(spark, tmp_path):
+    from ledgerline.sources.files import read_csv
+
+    path = tmp_path / "orders.csv"
+    path.write_text('"id","name","on_time"\n"1","Acme, Inc.","True"\n"2","B ""quoted""","False"\n')
+    rows = read_csv(spark, str(path), "order_id long, customer string, on_time boolean").collect()
+    assert [tuple(r) for r in rows] == [(1, "Acme, Inc.", True), (2, 'B "quoted"', False)]
