@@ -98,40 +98,38 @@ def supply_chain_metrics(orders: DataFrame, lineitem: DataFrame, customer: DataF
     return agg
 
 
+# Standing analyst questions: (question, dimensions, metric, filter before aggregation).
+QUESTIONS = (
+    ("revenue_by_region", ("region",), "revenue", None),
+    ("revenue_by_month", ("order_month",), "revenue", None),
+    ("revenue_by_category_and_channel", ("category", "order_priority"), "revenue", None),
+    ("days_to_ship_by_priority", ("order_priority",), "avg_days_to_ship", None),
+    ("orders_by_channel", ("order_priority",), "distinct_orders", None),
+    ("backorders", (), "distinct_orders", "orders.o_orderstatus IN ('O', 'P')"),
+    ("revenue_by_segment", ("segment",), "revenue", None),
+)
+TOP_CUSTOMERS = 5
+
+
 def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame,
                            region: DataFrame, part: DataFrame) -> DataFrame:
-    """Standing analyst questions, answered in one long table: question, answer key, metric, value.
-
-    Category is the part type's first word and channel the order priority; a backorder is an
-    order still open ('O') or partly shipped ('P')."""
-    o = order_regions(orders, customer, nation, region)
-    lines = lineitem.join(broadcast_if_small(part.select("p_partkey", "p_type")),
-                          lineitem["l_partkey"] == F.col("p_partkey"), "left")
-    rev = F.col("l_extendedprice") * (1 - F.col("l_discount"))
-    j = lines.join(o, lines["l_orderkey"] == o["o_orderkey"])
-    days = F.datediff(F.to_date("l_shipdate"), F.to_date("o_orderdate"))
-
-    def answer(question: str, key: Column, metric: str, value: Column, frame: DataFrame = j) -> DataFrame:
-        return (frame.groupBy(key.alias("answer_key")).agg(value.cast("double").alias("value"))
-                .select(F.lit(question).alias("question"), F.col("answer_key").cast("string"),
-                        F.lit(metric).alias("metric"), "value"))
-
-    category = F.split(F.col("p_type"), " ").getItem(0)
-    parts = [
-        answer("revenue_by_region", F.col("r_name"), "revenue", F.sum(rev)),
-        answer("revenue_by_month", F.date_format(F.col("o_orderdate"), "yyyy-MM"), "revenue", F.sum(rev)),
-        answer("revenue_by_category_and_channel", F.concat_ws(" / ", category, F.col("o_orderpriority")),
-               "revenue", F.sum(rev)),
-        answer("days_to_ship_by_priority", F.col("o_orderpriority"), "avg_days_to_ship", F.avg(days)),
-        answer("orders_by_channel", F.col("o_orderpriority"), "orders", F.count_distinct("o_orderkey"), o),
-        answer("backorders", F.lit("all"), "orders",
-               F.count_distinct(F.when(F.col("o_orderstatus").isin("O", "P"), F.col("o_orderkey"))), o),
-    ]
-    top_customers = (j.groupBy("c_name").agg(F.sum(rev).alias("value"))
-                     .orderBy(F.col("value").desc(), "c_name").limit(5)
-                     .select(F.lit("top_5_customers").alias("question"), F.col("c_name").alias("answer_key"),
-                             F.lit("revenue").alias("metric"), F.col("value").cast("double")))
-    return union_all(parts + [top_customers])
+    """The standing analyst questions answered through the supply-chain metric model, as one long
+    table: question, answer key (the dimension values), metric, value. Category is the part
+    type's first word, channel the order priority, a backorder an order still open or partly
+    shipped; the top five customers by revenue close the list."""
+    model = supply_chain_model().bind({"orders": orders, "lineitem": lineitem, "customer": customer,
+                                       "nation": nation, "region": region, "part": part})
+    parts = []
+    for question, dims, metric, where in QUESTIONS:
+        out = model.query(list(dims), [metric], where=where, where_tables=("orders",) if where else ())
+        key = F.concat_ws(" / ", *[F.col(d).cast("string") for d in dims]) if dims else F.lit("all")
+        parts.append(out.select(F.lit(question).alias("question"), key.alias("answer_key"),
+                                F.lit(metric).alias("metric"), F.col(metric).cast("double").alias("value")))
+    top = (model.query(["customer"], ["revenue"]).orderBy(F.col("revenue").desc_nulls_last(), "customer")
+           .limit(TOP_CUSTOMERS)
+           .select(F.lit("top_5_customers").alias("question"), F.col("customer").alias("answer_key"),
+                   F.lit("revenue").alias("metric"), F.col("revenue").cast("double").alias("value")))
+    return union_all(parts + [top])
 
 
 def net_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:

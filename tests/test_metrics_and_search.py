@@ -92,3 +92,14 @@ def test_read_csv_binds_columns_by_position(spark, tmp_path):
     path.write_text('"id","name","on_time"\n"1","Acme, Inc.","True"\n"2","B ""quoted""","False"\n')
     rows = read_csv(spark, str(path), "order_id long, customer string, on_time boolean").collect()
     assert [tuple(r) for r in rows] == [(1, "Acme, Inc.", True), (2, 'B "quoted"', False)]
+
+
+def test_supply_chain_questions_count_backorders_once_per_order(spark, sf_small):
+    from ledgerline.plans import supply_chain as S
+
+    t = Tables(spark, sf_small)
+    out = S.supply_chain_questions(t.orders, t.lineitem, t.customer, t.nation, t.region, t.part)
+    got = out.filter("question = 'backorders'").first().value
+    regions = S.order_regions(t.orders, t.customer, t.nation, t.region)
+    assert got == regions.filter(F.col("o_orderstatus").isin("O", "P")).select("o_orderkey").distinct().count()
+    assert out.filter("question = 'top_5_customers'").count() == 5
