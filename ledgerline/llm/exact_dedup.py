@@ -42,7 +42,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         *kept_cols, F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     hashed = cut(read.join(shared, keys, "left_semi").select(
         *kept_cols, F.sha2(ascii_lower(F.col("_text")), 256).alias("_full")))
-    groups = hashed.groupBy("_full").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that a group of many copies can be split in the join.
+    groups = small_side(cut(hashed.groupBy("_full").agg(F.max("_id").alias("keep_id"), F.count("*").alias("group_size"))))
     together = hashed.join(groups, "_full").select(*kept_cols, "keep_id", "group_size")
     return alone.unionByName(together).select(
         F.col("_id").alias(id_col), *(F.col(f"_carry_{i}").alias(c) for i, c in enumerate(carry)),

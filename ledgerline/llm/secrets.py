@@ -84,9 +84,9 @@ def fit_ratios(samples: DataFrame) -> list[float]:
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     """The summed log ratio over a value's neighbouring characters."""
     table = F.split(F.lit(" ".join(f"{r:.4f}" for r in ratios)), " ").cast("array<double>")
-    place = lambda i: F.position(F.substring(value, i, F.lit(1)), F.lit(ALPHABET))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, i: total + F.element_at(
-        table, (place(i) - 1) * len(ALPHABET) + place(i + 1)))
+    places = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(ALPHABET)))
+    pairs = F.zip_with(F.slice(places, 1, F.length(value) - 1), F.slice(places, 2, F.length(value) - 1), lambda a, b: (a - 1) * len(ALPHABET) + b)
+    return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.element_at(table, pair))
 
 
 def found_secrets(docs: DataFrame, samples: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.shared import cut, text_of
+from ledgerline.llm.shared import cut, small_side, text_of
 
 BITS = 64
 BUCKET_ROWS = 1024
@@ -123,7 +123,8 @@ def allocate_thresholds(rows: int, ones: np.ndarray, groups: list[list[int]], ra
 
 def plan_probes(rows: int, together: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """(mask, flip) of every probe: look for equal ``(fingerprint & mask) ^ flip``; flip 0 is the indexed value."""
-    ones = np.diag(together) / max(rows, 1)
+    rows = max(rows, 1)
+    ones = np.diag(together) / rows
     plans = []
     for parts in range(1, radius + 2):
         groups = correlated_partitions(rows, together, parts)
@@ -206,7 +207,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     member = prints.join(found, prints["_print"] == found["node"], "left").select(
         "_print", "first_id", F.coalesce("component", "_print").alias("component"))
     names = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = member.join(names, "component").select("_print", "component_id")
+    named = small_side(cut(member.join(names, "component").select("_print", "component_id")))  # stored: a frequent fingerprint can be split
     return rows.join(named, "_print", "left").select(
         F.col("_id").alias(id_col), *(F.col(f"_carry_{i}").alias(c) for i, c in enumerate(carry)),
         F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id")
