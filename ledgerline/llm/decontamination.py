@@ -25,8 +25,10 @@ SHINGLE_WORDS, MIN_SIMILARITY = 5, 0.8
 # Bits in which a window may differ from an item; a similarity of 0.8 differs in about 10 of 64.
 RADIUS = 19
 BLOCKS, BLOCK_BITS = 4, 16
-# Benchmark text searched for at once, sent to every task; a larger benchmark takes several passes.
-PASS_BYTES = 32 << 20
+# Benchmark text searched for at once; the index in every task takes about 200 bytes for each. A larger
+# benchmark takes several passes over the documents.
+PASS_BYTES = 512 << 10
+WINDOWS_AT_ONCE = 10_000
 WORD = re.compile(r"\w+")
 
 
@@ -47,33 +49,47 @@ def similarity(a: Counter, b: Counter) -> float:
     return both / (sum(a.values()) + sum(b.values()) - both)
 
 
-def simhash(weights: Counter) -> int:
-    hashes = np.array([xxhash.xxh64_intdigest(s) for s in weights], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    votes = (2 * bits.astype(np.int64) - 1).T @ np.array(list(weights.values()))
-    return int(np.packbits(votes > 0, bitorder="little").view("<u8")[0])
+def votes(own: list[str]) -> np.ndarray:
+    """+1 or -1 of each shingle for each bit of a fingerprint."""
+    hashes = np.array([xxhash.xxh64_intdigest(s) for s in own], "<u8")
+    return 2 * np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).astype(np.int32) - 1
+
+
+def simhash(summed: np.ndarray) -> np.ndarray:
+    """Fingerprints from the summed votes of their shingles, one row each."""
+    return np.packbits(summed > 0, axis=1, bitorder="little").view("<u8")[:, 0]
 
 
 class HammingIndex:
     """Fingerprints by each of their blocks. Two fingerprints within ``RADIUS`` bits differ by at most
-    ``RADIUS // BLOCKS`` in some block, so probing every block up to that distance misses none."""
+    ``RADIUS // BLOCKS`` in some block, so listing every item under all block values up to that
+    distance from its own misses none."""
 
-    FLIPS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)])
+    FLIPS = np.array([sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)], np.uint16)
 
-    def __init__(self, prints: list[int]):
-        self.prints = np.array(prints, np.uint64)
-        blocks = self.prints.astype("<u8").view("<u2").reshape(-1, BLOCKS)
-        self.order = [np.argsort(blocks[:, b], kind="stable") for b in range(BLOCKS)]
-        self.starts = [np.searchsorted(blocks[self.order[b], b], np.arange((1 << BLOCK_BITS) + 1)) for b in range(BLOCKS)]
-
-    def within(self, fingerprint: int) -> list[int]:
-        found: set[int] = set()
+    def __init__(self, prints: np.ndarray):
+        self.prints, self.blocks = prints, []
         for b in range(BLOCKS):
-            values = (fingerprint >> (BLOCK_BITS * b) & (1 << BLOCK_BITS) - 1) ^ self.FLIPS
-            first, last = self.starts[b][values], self.starts[b][values + 1]
-            for i in np.flatnonzero(last > first):
-                found.update(self.order[b][first[i]:last[i]].tolist())
-        return [i for i in found if int(self.prints[i] ^ np.uint64(fingerprint)).bit_count() <= RADIUS]
+            values = (self._block(prints, b)[:, None] ^ self.FLIPS).ravel()
+            order = np.argsort(values, kind="stable")
+            starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << BLOCK_BITS))])
+            self.blocks.append((starts, (order // len(self.FLIPS)).astype(np.int32)))
+
+    @staticmethod
+    def _block(prints: np.ndarray, b: int) -> np.ndarray:
+        return (prints >> np.uint64(BLOCK_BITS * b)).astype(np.uint16)
+
+    def within(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (place in ``prints``, item) within the radius."""
+        pairs = []
+        for b, (starts, items) in enumerate(self.blocks):
+            value = self._block(prints, b).astype(np.int64)
+            many = starts[value + 1] - starts[value]
+            asked = np.repeat(np.arange(len(prints)), many)
+            item = items[np.arange(len(asked)) + np.repeat(starts[value] - (np.cumsum(many) - many), many)]
+            near = np.bitwise_count(prints[asked] ^ self.prints[item]) <= RADIUS
+            pairs.append(asked[near] * len(self.prints) + item[near])
+        return np.divmod(np.unique(np.concatenate(pairs)), max(len(self.prints), 1))
 
 
 class Benchmark:
@@ -87,7 +103,8 @@ class Benchmark:
             if own:
                 weights = [Counter(shingles(w, size)) for _, w in own]
                 self.groups[size] = ([i for i, _ in own], weights, {s for c in weights for s in c},
-                                     sorted({len(w) - size + 1 for _, w in own}), HammingIndex([simhash(c) for c in weights]))
+                                     np.array([len(w) - size + 1 for _, w in own]),
+                                     HammingIndex(np.concatenate([simhash(votes(shingles(w, size)).sum(0, keepdims=True)) for _, w in own])))
 
     def matches(self, text: str) -> Iterator[tuple[int, float, int, int]]:
         """(item, similarity, first word, words) of the best window of every item found in the text."""
@@ -99,15 +116,25 @@ class Benchmark:
             hits = np.fromiter(map(known.__contains__, own), np.int32, len(own))
             if not hits.any():
                 continue
-            total, best = np.concatenate([[0], np.cumsum(hits)]), {}
-            for n in lengths:
-                n = min(n, len(own))
-                for start in np.flatnonzero(total[n:] - total[:-n] >= self.min_similarity * n):
-                    window = Counter(own[start:start + n])
-                    for i in index.within(simhash(window)):
-                        score = similarity(window, weights[i])
-                        if score >= self.min_similarity and score > best.get(i, (0,))[0]:
-                            best[i] = (score, int(start), n + size - 1)
+            total, starts, ends = np.concatenate([[0], np.cumsum(hits)]), [], []
+            for n in np.unique(np.minimum(lengths, len(own))):
+                start = np.flatnonzero(total[n:] - total[:-n] >= self.min_similarity * n)
+                starts.append(start)
+                ends.append(start + n)
+            start, end = np.concatenate(starts), np.concatenate(ends)
+            if not len(start):
+                continue
+            first, last, best = start.min(), end.max(), {}
+            summed = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes(own[first:last]), 0, np.int32)])
+            for at in range(0, len(start), WINDOWS_AT_ONCE):
+                part = slice(at, at + WINDOWS_AT_ONCE)
+                window, item = index.within(simhash(summed[end[part] - first] - summed[start[part] - first]))
+                n = (end - start)[part][window]
+                alike = np.minimum(n, lengths[item]) >= self.min_similarity * np.maximum(n, lengths[item])
+                for w, i in zip((window[alike] + at).tolist(), item[alike].tolist()):
+                    score = similarity(Counter(own[start[w]:end[w]]), weights[i])
+                    if score >= self.min_similarity and score > best.get(i, (0,))[0]:
+                        best[i] = (score, int(start[w]), int(end[w] - start[w]) + size - 1)
             yield from ((ids[i], *found) for i, found in sorted(best.items()))
 
 
