@@ -195,7 +195,7 @@ class PandasModel(RoutingModel):
                     err = [None] * len(pdf)
                 except Exception as exc:  # model failures are row data, not job failures
                     out = [None] * len(pdf)
-                    err = [f"{type(exc).__name__}: {exc}"[:500]] * len(pdf)
+                    err = [f"{type(exc).__name__}: {exc}"] * len(pdf)
                 yield pd.DataFrame({"ticket_id": pdf["ticket_id"], "received_at": pdf["received_at"],
                                     "answer": out, "model_error": err})
 
@@ -253,7 +253,8 @@ def classify_new(tickets: DataFrame, routed: DataFrame, as_of: dt.datetime,
     lo, hi = F.lit(as_of - dt.timedelta(hours=24)).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz")
     window = distinct_versions(tickets.filter((F.col("received_at") > lo) & (F.col("received_at") <= hi)))
     done = routed.select("ticket_id", "ticket_text")
-    new = window.join(done, ["ticket_id", "ticket_text"], "left_anti")
+    new = window.join(done, window["ticket_id"].eqNullSafe(done["ticket_id"])
+                      & window["ticket_text"].eqNullSafe(done["ticket_text"]), "left_anti")
     out = classify(new, model).withColumn("classified_at", hi)
     return out.join(new.select(*KEYS, "ticket_text"), list(KEYS))
 
@@ -274,9 +275,11 @@ def backfill_routed(tickets: DataFrame, start: dt.datetime, end: dt.datetime,
     hi = F.lit(end).cast("timestamp_ntz")
     span = distinct_versions(tickets.filter((F.col("received_at") > lo) & (F.col("received_at") <= hi)))
     staged = span.withColumn("classified_at", run_day(F.col("received_at")))
-    first_seen = staged.groupBy("ticket_id", "ticket_text").agg(F.min("classified_at").alias("_first_run"))
-    fresh = (staged.join(first_seen, ["ticket_id", "ticket_text"])
-             .filter(F.col("classified_at") == F.col("_first_run")).drop("_first_run"))
+    first_seen = staged.groupBy(F.col("ticket_id").alias("_id"), F.col("ticket_text").alias("_text")).agg(
+        F.min("classified_at").alias("_first_run"))
+    fresh = (staged.join(first_seen, F.col("ticket_id").eqNullSafe(F.col("_id"))
+                         & F.col("ticket_text").eqNullSafe(F.col("_text")))
+             .filter(F.col("classified_at") == F.col("_first_run")).drop("_id", "_text", "_first_run"))
     out = classify(fresh, model)
     return out.join(fresh.select(*KEYS, "ticket_text", "classified_at"), list(KEYS))
 

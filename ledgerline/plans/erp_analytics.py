@@ -116,28 +116,14 @@ def weekly_order_value(headers: DataFrame) -> DataFrame:
                   F.count_distinct(F.when(is_return, F.col("order_number"))).alias("returns")))
 
 
-def approx_customers_per_material(headers: DataFrame, items: DataFrame, rsd: float = 0.01,
-                                  exact_below: int = 5000) -> DataFrame:
-    """Distinct customers per material from a HyperLogLog++ sketch (sketches merge map-side).
-
-    For low cardinalities a sketch's error is dominated by hash collisions (two of nine customers
-    in one register is an 11 percent miss), so materials whose estimate is under ``exact_below``
-    are recounted exactly from their distinct (material, customer) pairs; that second pass only
-    touches the low-cardinality materials and so stays small."""
+def approx_customers_per_material(headers: DataFrame, items: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Distinct customers per material from one HyperLogLog sketch each (sketches merge map-side);
+    lines without a material number are a group of their own."""
     lines = distinct_items(items).join(distinct_headers(headers).select("order_number", "customer_number"),
                                        "order_number")
-    sketch = lines.groupBy("material_number").agg(
-        F.approx_count_distinct("customer_number", rsd).alias("_estimate"), F.count(F.lit(1)).alias("lines"))
-    small = sketch.filter(F.col("_estimate") < exact_below).select("material_number")
-    exact = (lines.join(broadcast_if_small(small), "material_number", "left_semi")
-             .filter(F.col("customer_number").isNotNull())
-             .select("material_number", "customer_number").distinct()
-             .groupBy("material_number").agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketch.join(exact, "material_number", "left")
-            .select("material_number",
-                    F.when(F.col("_estimate") < exact_below, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_estimate")).cast("bigint").alias("approx_customers"),
-                    F.col("lines").cast("bigint")))
+    return lines.groupBy("material_number").agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", log2_buckets)), F.lit(0))
+        .cast("bigint").alias("approx_customers"), F.count(F.lit(1)).cast("bigint").alias("lines"))
 
 
 def approx_heavy_materials(items: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import decode, month_start
 from ledgerline.operators.relational import broadcast_if_small, union_all
+from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import Tables
 
 # Industry code to sector name, as the ERP customer master defines them.
@@ -635,23 +636,23 @@ class ErpCrmModels:
 
 
 def customer_master_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ErpCrmModels(spark, source_dir).master
+    return TableStore(spark, "erp_crm").write(ErpCrmModels(spark, source_dir).master, "customer_master")
 
 
 def order_lines_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ErpCrmModels(spark, source_dir).lines
+    return TableStore(spark, "erp_crm").write(ErpCrmModels(spark, source_dir).lines, "order_lines_enriched")
 
 
 def opportunity_enriched_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ErpCrmModels(spark, source_dir).opps
+    return TableStore(spark, "erp_crm").write(ErpCrmModels(spark, source_dir).opps, "opportunity_enriched")
 
 
 def customer_360_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ErpCrmModels(spark, source_dir).c360()
+    return TableStore(spark, "erp_crm").write(ErpCrmModels(spark, source_dir).c360(), "customer_360")
 
 
 def revenue_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ErpCrmModels(spark, source_dir).summary()
+    return TableStore(spark, "erp_crm").write(ErpCrmModels(spark, source_dir).summary(), "revenue_summary")
 
 
 def revenue_reconciliation_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ lineage cuts go under ``spark.checkpoint.dir``. Both are read from the session.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,10 @@ def lake_dir(spark: SparkSession) -> str:
     root = _conf(spark, LAKE_CONF) or _conf(spark, "spark.sql.warehouse.dir")
     if not root:
         raise RuntimeError(f"set {LAKE_CONF} or spark.sql.warehouse.dir to a shared folder")
+    # A session that names no folder gets one in the driver's working folder, which executors don't share.
+    unset = root.removeprefix("file:").rstrip("/") == f"{os.getcwd()}/spark-warehouse"
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{root} is local to the driver: set {LAKE_CONF} to a shared folder")
     return root.rstrip("/")
 
 

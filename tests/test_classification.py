@@ -89,3 +89,15 @@ def test_daily_runs_equal_the_one_pass_backfill(spark):
     assert routed.count() == 4
     rows = lambda df: sorted(tuple(r) for r in df.select(*routed.columns).collect())
     assert rows(routed) == rows(backfill)
+
+
+def test_tickets_without_text_are_routed(spark):
+    import datetime as dt
+
+    from ledgerline.plans.classification import backfill_routed
+    from ledgerline.sources.tables import SCHEMAS
+
+    at = dt.datetime(2026, 1, 5, 12)
+    tickets = spark.createDataFrame([("t1", at, None, None, None, None), ("t2", at, None, None, "Printer is down", None)], SCHEMAS["support_tickets"])
+    routed = backfill_routed(tickets, dt.datetime(2026, 1, 5, 23, 59, 59), dt.datetime(2026, 1, 6, 23, 59, 59))
+    assert {r["ticket_id"] for r in routed.collect()} == {"t1", "t2"}

@@ -87,3 +87,13 @@ def test_account_variance_flags(spark):
     assert (out["0000000001"].flag, out["0000000001"].variance_pct) == ("OK", 2.5)
     assert (out["0000000002"].flag, out["0000000002"].variance_pct) == ("NO ERP ORDERS", 100.0)
     assert out["0000000003"].flag == "VARIANCE > 10%" and out["0000000003"].crm_won_deals == 1
+
+
+def test_model_jobs_write_the_tables_they_return(spark, sf_small):
+    from ledgerline.plans import erp_crm
+    from ledgerline.sources.store import TableStore
+
+    for name in ("customer_master", "order_lines_enriched", "opportunity_enriched", "customer_360", "revenue_summary"):
+        returned = getattr(erp_crm, f"{name}_job")(spark, sf_small)
+        stored = TableStore(spark, "erp_crm").read(name)
+        assert stored.columns == returned.columns and stored.count() == returned.count() > 0

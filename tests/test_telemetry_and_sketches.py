@@ -63,3 +63,15 @@ def test_quantiles_are_actual_values_near_the_exact_rank(spark, sf_mid):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             exact = -(-int(p * 1000) * len(vals) // 1000)
             assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * len(vals))
+
+
+def test_customers_without_a_material_are_counted(spark):
+    from ledgerline.plans.erp_analytics import approx_customers_per_material
+    from ledgerline.sources.tables import SCHEMAS
+
+    headers = spark.createDataFrame([(o, None, c, None, None, None, "OR", None) for o, c in (("1", "a"), ("2", "b"), ("3", None))],
+                                    SCHEMAS["erp_order_headers"])
+    items = spark.createDataFrame([(o, "000010", m, None, None, None, None, None) for o, m in (("1", None), ("2", None), ("3", "m"))],
+                                  SCHEMAS["erp_order_items"])
+    found = {r["material_number"]: r["approx_customers"] for r in approx_customers_per_material(headers, items).collect()}
+    assert found == {None: 2, "m": 0}
