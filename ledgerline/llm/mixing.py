@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import cut, small_side, text_of
+from ledgerline.llm.shared import BROADCAST_ROWS, cut, small_side, text_of
 
 KEPT_SHARE, TARGET_POWER = 0.6, 0.8
-TOLERANCE, MOST_SWEEPS = 0.002, 30
+TOLERANCE, MOST_SWEEPS, SWEEPS_A_JOB = 0.002, 30, 5
 # Topics by the first pattern a text matches; all other texts are "general".
 TOPICS = {
     "legal": r"(?i)\b(licen[cs]e|copyright|warranty|liability)\b",
     "technical": r"(?i)\b(password|token|api_?key|https?://)",
-    "contact": r"[\w.]+@[\w.]+",
+    "contact": r"[\w.]@[\w.]",
 }
 
 
@@ -43,10 +43,10 @@ def tempered_targets(cells: DataFrame, dimensions: list[str], power: float = TAR
 def raked(cells: DataFrame, dimensions: list[str], targets: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """Cells (dimensions, available) with ``weight``: tokens to take, in total ``kept_share`` of what there is.
 
-    Each sweep scales the weights to one marginal after another, never above what a cell has. It
+    Each sweep scales the weights to one marginal after another, never above what a cell has. Raking
     ends when a sweep moves no cell by more than ``TOLERANCE`` of its tokens: all marginals then
     meet their targets, but for values that have too few tokens and are taken whole. Values without
-    a target get no weight.
+    a target get no weight. Cells that fit one partition are kept in one, so sweeps need no shuffle.
     """
     total = cells.agg(F.sum("available")).first()[0] or 0
     now = cells.withColumn("weight", F.col("available") * kept_share)
@@ -55,11 +55,14 @@ def raked(cells: DataFrame, dimensions: list[str], targets: DataFrame, kept_shar
         scale = own.agg(F.sum("share")).first()[0] or 1
         now = now.join(own.select(name, (F.col("share") / scale * kept_share * total).alias(f"_wanted{name}")), name, "left")
     now = cut(now.fillna(0.0, [f"_wanted{name}" for name in dimensions]))
-    for _ in range(MOST_SWEEPS):
-        now = now.withColumn("_before", F.col("weight"))
-        for name in dimensions:
-            held = F.greatest(F.sum("weight").over(Window.partitionBy(name)), F.lit(1e-9))
-            now = now.withColumn("weight", F.least("available", F.col("weight") * F.col(f"_wanted{name}") / held))
+    few = now.count() <= BROADCAST_ROWS
+    for _ in range(MOST_SWEEPS // SWEEPS_A_JOB):
+        now = now.coalesce(1) if few else now
+        for _ in range(SWEEPS_A_JOB):
+            now = now.withColumn("_before", F.col("weight"))
+            for name in dimensions:
+                held = F.greatest(F.sum("weight").over(Window.partitionBy(name)), F.lit(1e-9))
+                now = now.withColumn("weight", F.least("available", F.col("weight") * F.col(f"_wanted{name}") / held))
         now = cut(now)
         if (now.agg(F.max(F.abs(F.col("weight") - F.col("_before")) / F.col("available"))).first()[0] or 0) <= TOLERANCE:
             break
