@@ -16,10 +16,10 @@ import datetime as dt
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.store import TableStore
+from ledgerline.sources.store import TableStore, source_key
 from ledgerline.sources.tables import Tables
 
 # Allowed values of the routing fields.
@@ -46,6 +46,8 @@ CLASSIFICATION_DDL = (
     "suggested_response_template string")
 CLASSIFICATION_FIELDS = tuple(part.strip().split(" ")[0] for part in CLASSIFICATION_DDL.split(", "))
 KEYS = ("ticket_id", "received_at")
+ROUTED_DDL = (f"ticket_id string, received_at timestamp_ntz, {CLASSIFICATION_DDL}, model_error string, "
+              "ticket_text string, classified_at timestamp_ntz")
 
 PROMPT_TEMPLATE = (
     "Classify this support ticket for routing. Answer with JSON holding division, issue_type, priority, "
@@ -266,20 +268,28 @@ def run_day(received_at: Column) -> Column:
     return F.when(received_at <= end_of_day, end_of_day).otherwise(end_of_day + F.expr("INTERVAL 1 DAY"))
 
 
+def first_runs(rows: DataFrame) -> DataFrame:
+    """Only the rows of the earliest run that saw their (ticket_id, ticket_text); nulls are values of their own."""
+    first = F.min("classified_at").over(Window.partitionBy("ticket_id", "ticket_text"))
+    return rows.withColumn("_first_run", first).filter(F.col("classified_at") == F.col("_first_run")).drop("_first_run")
+
+
 def backfill_routed(tickets: DataFrame, start: dt.datetime, end: dt.datetime,
-                    model: RoutingModel | None = None) -> DataFrame:
-    """The routed table after one daily run for each as_of from ``start`` to ``end``, computed in
-    one pass: every version in the span goes to the first run that sees it, unless an earlier
-    version of the same ticket with the same text was routed before."""
+                    model: RoutingModel | None = None, routed: DataFrame | None = None) -> DataFrame:
+    """Rows to add to ``routed`` (none at first) for one daily run for each as_of from ``start`` to
+    ``end``, computed in one pass: every version in the span goes to the first run that sees it,
+    unless it is routed, or an earlier run routed the same ticket with the same text."""
     lo = F.lit(start - dt.timedelta(hours=24)).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
     span = distinct_versions(tickets.filter((F.col("received_at") > lo) & (F.col("received_at") <= hi)))
-    staged = span.withColumn("classified_at", run_day(F.col("received_at")))
-    first_seen = staged.groupBy(F.col("ticket_id").alias("_id"), F.col("ticket_text").alias("_text")).agg(
-        F.min("classified_at").alias("_first_run"))
-    fresh = (staged.join(first_seen, F.col("ticket_id").eqNullSafe(F.col("_id"))
-                         & F.col("ticket_text").eqNullSafe(F.col("_text")))
-             .filter(F.col("classified_at") == F.col("_first_run")).drop("_id", "_text", "_first_run"))
+    fresh = first_runs(span.withColumn("classified_at", run_day(F.col("received_at"))))
+    if routed is not None:
+        done = routed.select(F.col("ticket_id").alias("_id"), F.col("received_at").alias("_at"),
+                             F.col("ticket_text").alias("_text"), F.col("classified_at").alias("_run"))
+        fresh = fresh.join(done, F.col("ticket_id").eqNullSafe(F.col("_id"))
+                           & ((F.col("received_at") == F.col("_at"))
+                              | (F.col("ticket_text").eqNullSafe(F.col("_text")) & (F.col("_run") < F.col("classified_at")))),
+                           "left_anti")
     out = classify(fresh, model)
     return out.join(fresh.select(*KEYS, "ticket_text", "classified_at"), list(KEYS))
 
@@ -355,11 +365,12 @@ def label_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classify_new_tickets_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The routed table after the daily runs of the first half of 2026 (stored with the ticket
-    text, which later runs use to skip versions already routed)."""
-    routed = backfill_routed(Tables(spark, source_dir).support_tickets, SPAN_START, SPAN_END)
-    stored = TableStore(spark, "tickets").write(routed, "routed_tickets")
-    return stored.drop("ticket_text")
+    """The routed table after the daily runs of the first half of 2026. Only versions that it lacks
+    are classified and appended; it keeps the ticket text, by which later runs know what is routed."""
+    store = TableStore(spark, f"tickets/{source_key(source_dir)}")
+    routed = store.read_appended("routed_tickets", ROUTED_DDL)
+    store.append(backfill_routed(Tables(spark, source_dir).support_tickets, SPAN_START, SPAN_END, routed=routed), "routed_tickets")
+    return first_runs(store.read_appended("routed_tickets")).drop("ticket_text")
 
 
 def escalation_indicator_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:

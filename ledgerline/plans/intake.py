@@ -9,12 +9,14 @@ streaming job share the same rules.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import (ColumnSpec, Rule, TableContract, error_records, rule_report,
                                           typed_load)
-from ledgerline.sources.store import TableStore
+from ledgerline.sources.store import TableStore, source_key
 from ledgerline.sources.tables import Tables
 
 ORDERS_CONTRACT = TableContract(
@@ -173,7 +175,7 @@ def update_logged(orders: DataFrame, new_values: dict[str, str], where: str = "t
     staged = orders.withColumns({f"_new_{c}": F.expr(e) for c, e in new_values.items()})
     errs = []
     for c, e in new_values.items():
-        inputs = [F.col(x) for x in orders.columns if x in e]
+        inputs = [F.col(x) for x in orders.columns if re.search(rf"\b{re.escape(x)}\b", e)]
         inputs_ok = F.lit(True)
         for x in inputs:
             inputs_ok = inputs_ok & x.isNotNull()
@@ -182,7 +184,7 @@ def update_logged(orders: DataFrame, new_values: dict[str, str], where: str = "t
     for r in rules:
         pred = r.predicate
         for c in new_values:
-            pred = pred.replace(c, f"_new_{c}")
+            pred = re.sub(rf"\b{re.escape(c)}\b", f"_new_{c}", pred)
         errs.append(F.when(F.coalesce(~F.expr(pred), F.lit(False)), F.lit(f"CHECK {r.name}")))
     error = F.coalesce(*errs) if errs else F.lit(None).cast("string")
     staged = staged.withColumn("update_error", F.when(target, error))
@@ -197,17 +199,47 @@ def update_logged(orders: DataFrame, new_values: dict[str, str], where: str = "t
 
 # --------------------------------------------------------------------------- jobs
 
-def _store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, "order_intake")
+def _store(spark: SparkSession, source_dir: str) -> TableStore:
+    return TableStore(spark, f"order_intake/{source_key(source_dir)}")
+
+
+def load_new_batches(store: TableStore, feed: DataFrame) -> list[str]:
+    """Check the feed's batches that no earlier load has taken and store them as one load; returns all loads.
+
+    A batch is complete when it arrives. Every later table takes its rows from a stored load under
+    the load's name, so a run that stopped half-way is finished by the next one, and a rerun adds
+    nothing. Loads of one feed run one at a time.
+    """
+    loads = store.part_keys("checked_feed")
+    new = feed
+    if loads:
+        taken = store.read_appended("checked_feed").select(F.col("batch_id").alias("_taken")).distinct()
+        new = feed.join(taken, F.col("batch_id").eqNullSafe(F.col("_taken")), "left_anti")
+    if not loads or not new.isEmpty():
+        loads.append(f"{len(loads):09d}")
+        store.append(quarantine(new), "checked_feed", part=loads[-1])
+    for load in loads:
+        store.append(accepted_orders(store.read_part("checked_feed", load)), "orders", part=load)
+    return loads
+
+
+def write_error_log(store: TableStore, loads: list[str]) -> DataFrame:
+    """The open errors: rejected rows of every load, less those that a repair has recovered."""
+    repaired = set(store.part_keys("repaired"))
+    log = None
+    for load in loads:
+        rows = (store.read_part("repaired", load).withColumn("accepted", F.col("recovered")) if load in repaired
+                else store.read_part("checked_feed", load))
+        errors = error_records(rows, ORDERS_CONTRACT, keep=("batch_id",))
+        log = errors if log is None else log.unionByName(errors)
+    return store.write(log, "order_errors")
 
 
 def order_intake_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate the feed; append accepted rows to the orders target and rejected rows to the error table."""
-    store = _store(spark)
-    checked = store.write(quarantine(Tables(spark, source_dir).order_intake), "checked_feed")
-    store.append(accepted_orders(checked), "orders")
-    store.append(error_records(checked, ORDERS_CONTRACT, keep=("batch_id",)), "order_errors")
-    return checked
+    """Validate the feed; append accepted rows to the orders target and log rejected rows in the error table."""
+    store = _store(spark, source_dir)
+    write_error_log(store, load_new_batches(store, Tables(spark, source_dir).order_intake))
+    return store.read_appended("checked_feed")
 
 
 def order_intake_error_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,46 +247,71 @@ def order_intake_error_summary_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def order_intake_repair_replay_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Repair the rejected rows; recovered rows go to the orders target, the rest stay in the error log."""
-    store = _store(spark)
-    checked = quarantine(Tables(spark, source_dir).order_intake)
-    rejected = checked.filter(~F.col("accepted")).select(*FEED_KEYS, *RAW_COLUMNS)
-    repaired = store.write(repair(rejected), "repair_run")
-    store.append(repaired.filter("recovered").select(*FEED_KEYS, *TYPED_COLUMNS), "orders")
-    still_bad = repaired.filter(~F.col("recovered")).withColumn("accepted", F.lit(False))
-    store.write(error_records(still_bad, ORDERS_CONTRACT, keep=("batch_id",)), "order_error_log")
-    return repaired
+    """Repair the rejected rows of every load once: recovered rows move from the error log to the orders target."""
+    store = _store(spark, source_dir)
+    loads = load_new_batches(store, Tables(spark, source_dir).order_intake)
+    for load in loads:
+        rejected = store.read_part("checked_feed", load).filter(~F.col("accepted")).select(*FEED_KEYS, *RAW_COLUMNS)
+        store.append(repair(rejected), "repaired", part=load)
+        recovered = store.read_part("repaired", load).filter("recovered").select(*FEED_KEYS, *TYPED_COLUMNS)
+        store.append(recovered, "orders", part=f"{load}-repaired")
+    write_error_log(store, loads)
+    return store.read_appended("repaired")
 
 
 def order_intake_strict_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load each batch all-or-nothing and report every batch."""
-    store = _store(spark)
+    store = _store(spark, source_dir)
     checked = quarantine(Tables(spark, source_dir).order_intake)
     batches = store.write(strict_batches(checked), "strict_batches")
-    store.append(strict_landed_rows(checked, batches), "orders_strict")
+    store.write(strict_landed_rows(checked, batches), "orders_strict")
     return batches
 
 
+def upsert_errors(checked: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """Rows an upsert leaves out: invalid ones with their first error, and those whose key repeats in a batch."""
+    invalid = error_records(checked, ORDERS_CONTRACT, keep=("batch_id",))
+    payload = F.to_json(F.struct(*TYPED_COLUMNS), {"ignoreNullFields": "false"})
+    return invalid.select("batch_id", "error_code", "error_column", "error_data").unionByName(
+        duplicates.select("batch_id", F.lit("DUPLICATE_KEY").alias("error_code"), F.lit("order_id").alias("error_column"),
+                          payload.alias("error_data")))
+
+
+def orders_after(applied: DataFrame, batch_id: int) -> DataFrame:
+    """The keyed orders table as it was after a batch, from the stored rows that each batch applied."""
+    return upsert_state(applied.filter(F.col("batch_id") <= batch_id))
+
+
 def order_intake_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the feed into the keyed orders table; duplicate-key and invalid rows are logged."""
-    store = _store(spark)
-    checked = quarantine(Tables(spark, source_dir).order_intake)
+    """Merge the feed into the keyed orders table; duplicate-key and invalid rows are logged.
+
+    The applied rows are stored by batch, which gives the table after any batch (``orders_after``)
+    without a full copy of it per batch. All tables follow from the feed, so a rerun changes none.
+    """
+    store = _store(spark, source_dir)
+    checked = store.write(quarantine(Tables(spark, source_dir).order_intake), "upsert_checked")
     applicable, duplicates = batch_candidates(checked)
-    store.append(duplicates.withColumn("error_code", F.lit("DUPLICATE_KEY")), "upsert_errors")
-    return store.write(upsert_state(applicable), "orders_keyed")
+    store.write(upsert_errors(checked, duplicates), "upsert_errors")
+    applied = store.write(applicable.repartition("batch_id", F.pmod(F.xxhash64("order_id"), F.lit(16))), "orders_applied",
+                          partition_by=["batch_id"])
+    return store.write(upsert_state(applied.withColumn("batch_id", F.col("batch_id").cast("bigint"))), "orders_keyed")
 
 
 def order_update_logged_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute total_amount as a 10 percent surcharge divided over the units ordered and back,
-    a new value that fails on orders with zero quantity; failing rows keep their old value."""
-    checked = quarantine(Tables(spark, source_dir).order_intake)
-    orders, _ = batch_candidates(checked)
-    state = upsert_state(orders)
-    return update_logged(
-        state,
+    a new value that fails on orders with zero quantity; failing rows keep their old value.
+
+    Writes the updated orders and the log of failed rows; returns every row with its outcome."""
+    store = _store(spark, source_dir)
+    orders, _ = batch_candidates(quarantine(Tables(spark, source_dir).order_intake))
+    outcome = store.write(update_logged(
+        upsert_state(orders),
         {"total_amount": "try_multiply(try_divide(total_amount * 1.1, quantity), quantity)"},
         where="status <> 'CANCELLED'",
-        rules=(Rule("amount_nonnegative", "total_amount >= 0"),))
+        rules=(Rule("amount_nonnegative", "total_amount >= 0"),)), "update_outcome")
+    store.write(outcome.drop("update_status", "update_error"), "orders_updated")
+    store.write(outcome.filter("update_status = 'FAILED'"), "update_errors")
+    return outcome
 
 
 ITEM_RULES = (

@@ -8,6 +8,7 @@ previous version readable, and nothing is ever deleted or overwritten in place.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,11 @@ VERSION_PREFIX = "v="
 PART_PREFIX = "part="
 
 
+def source_key(source_dir: str) -> str:
+    """Stable short name of a source folder, so that tables kept for two folders never mix."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
 class TableStore:
     """Named, versioned tables under ``<lake>/<namespace>``."""
 
@@ -46,6 +52,14 @@ class TableStore:
         """Committed appended parts of a table, oldest first."""
         return self._committed(name, PART_PREFIX)
 
+    def part_keys(self, name: str) -> list[str]:
+        """The ``part`` names under which rows were appended, in name order."""
+        return [p.rsplit(f"/{PART_PREFIX}", 1)[-1].split("~")[0] for p in self.parts(name)]
+
+    def read_part(self, name: str, part: str) -> DataFrame:
+        """The rows appended under one ``part`` name."""
+        return self.spark.read.parquet(next(p for p in self.parts(name) if f"/{PART_PREFIX}{part}~" in p))
+
     def _committed(self, name: str, prefix: str) -> list[str]:
         base = self.path(name)
         if not self._exists(base):
