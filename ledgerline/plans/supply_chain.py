@@ -14,6 +14,9 @@ from ledgerline.operators.relational import broadcast_if_small, union_all
 from ledgerline.sources.tables import Tables
 
 
+ON_TIME_DAYS = 30  # a shipment is on time if it leaves within this many days of the order
+
+
 def supply_chain_model() -> MetricModel:
     """The governed supply-chain model over the shared order tables: lines roll up to orders,
     orders to customers, customers to nations and nations to regions."""
@@ -37,6 +40,7 @@ def supply_chain_model() -> MetricModel:
             Dimension("category", "part", "split(part.p_type, ' ')[0]"), Dimension("brand", "part", "part.p_brand"),
             Dimension("return_flag", "lineitem", "lineitem.l_returnflag"),
             Dimension("line_status", "lineitem", "lineitem.l_linestatus"),
+            Dimension("warehouse", "lineitem", "lineitem.l_suppkey"),  # lines ship from their supplier's stock
             Dimension("ship_month", "lineitem", "trunc(to_date(lineitem.l_shipdate), 'month')"),
         ],
         metrics=[
@@ -47,6 +51,10 @@ def supply_chain_model() -> MetricModel:
             Metric("avg_discount", "lineitem", "avg(lineitem.l_discount)"),
             Metric("avg_days_to_ship", "lineitem",
                    "avg(datediff(to_date(lineitem.l_shipdate), to_date(orders.o_orderdate)))", needs=("orders",)),
+            Metric("shipment_count", "lineitem", "count(lineitem.l_shipdate)", fill=0, cast="bigint"),
+            Metric("on_time_share", "lineitem",
+                   f"avg(if(datediff(to_date(lineitem.l_shipdate), to_date(orders.o_orderdate)) <= {ON_TIME_DAYS}, 1.0D, "
+                   "if(lineitem.l_shipdate is null, null, 0.0D)))", needs=("orders",)),
             Metric("line_count", "lineitem", "count(1)", fill=0, cast="bigint"),
             Metric("order_value", "orders", "sum(orders.o_totalprice)"),
         ],
@@ -108,7 +116,7 @@ QUESTIONS = (
     ("backorders", (), "distinct_orders", "orders.o_orderstatus IN ('O', 'P')"),
     ("revenue_by_segment", ("segment",), "revenue", None),
 )
-TOP_CUSTOMERS = 5
+TOP_CUSTOMERS = TOP_WAREHOUSES = 5
 
 
 def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame,
@@ -116,7 +124,8 @@ def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: Dat
     """The standing analyst questions answered through the supply-chain metric model, as one long
     table: question, answer key (the dimension values), metric, value. Category is the part
     type's first word, channel the order priority, a backorder an order still open or partly
-    shipped; the top five customers by revenue close the list."""
+    shipped; the top five customers by revenue and the five warehouses with the highest on-time
+    share (ties: fewest days to ship) close the list."""
     model = supply_chain_model().bind({"orders": orders, "lineitem": lineitem, "customer": customer,
                                        "nation": nation, "region": region, "part": part})
     parts = []
@@ -129,7 +138,15 @@ def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: Dat
            .limit(TOP_CUSTOMERS)
            .select(F.lit("top_5_customers").alias("question"), F.col("customer").alias("answer_key"),
                    F.lit("revenue").alias("metric"), F.col("revenue").cast("double").alias("value")))
-    return union_all(parts + [top])
+    measures = ["on_time_share", "avg_days_to_ship"]
+    warehouses = (model.query(["warehouse"], measures)
+                  .orderBy(F.col("on_time_share").desc_nulls_last(), F.col("avg_days_to_ship").asc_nulls_last(), "warehouse")
+                  .limit(TOP_WAREHOUSES)
+                  .select(F.col("warehouse").cast("string").alias("answer_key"),
+                          F.explode(F.create_map(*[x for m in measures for x in (F.lit(m), F.col(m).cast("double"))]))
+                          .alias("metric", "value"))
+                  .select(F.lit("best_warehouses").alias("question"), "answer_key", "metric", "value"))
+    return union_all(parts + [top, warehouses])
 
 
 def net_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:

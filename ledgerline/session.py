@@ -63,10 +63,7 @@ def lake_dir(spark: SparkSession) -> str:
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder from ``spark.checkpoint.dir``; derived from the lake only when unset."""
-    root = _conf(spark, CHECKPOINT_CONF)
-    if not root:
-        root = lake_dir(spark) + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
+    root = _conf(spark, CHECKPOINT_CONF) or lake_dir(spark) + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

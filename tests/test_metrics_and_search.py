@@ -9,6 +9,7 @@ from ledgerline.operators.metrics import UnreachableDimension
 from ledgerline.operators.search import bm25_topk
 from ledgerline.plans import erp_analytics as A
 from ledgerline.plans import plant as P
+from ledgerline.plans import supply_chain as S
 from ledgerline.sources.tables import Tables
 
 
@@ -73,8 +74,6 @@ def test_bm25_matches_brute_force_with_ties_and_copies(spark):
 
 
 def test_supply_chain_model_agrees_with_the_pre_aggregated_metrics(spark, sf_small):
-    from ledgerline.plans import supply_chain as S
-
     t = Tables(spark, sf_small)
     frames = {n: t[n] for n in ("lineitem", "orders", "customer", "nation", "region", "part")}
     model = S.supply_chain_model().bind(frames)
@@ -95,11 +94,21 @@ def test_read_csv_binds_columns_by_position(spark, tmp_path):
 
 
 def test_supply_chain_questions_count_backorders_once_per_order(spark, sf_small):
-    from ledgerline.plans import supply_chain as S
-
     t = Tables(spark, sf_small)
     out = S.supply_chain_questions(t.orders, t.lineitem, t.customer, t.nation, t.region, t.part)
     got = out.filter("question = 'backorders'").first().value
     regions = S.order_regions(t.orders, t.customer, t.nation, t.region)
     assert got == regions.filter(F.col("o_orderstatus").isin("O", "P")).select("o_orderkey").distinct().count()
     assert out.filter("question = 'top_5_customers'").count() == 5
+
+
+def test_best_warehouses_ship_most_on_time(spark, sf_small):
+    t = Tables(spark, sf_small)
+    out = S.supply_chain_questions(t.orders, t.lineitem, t.customer, t.nation, t.region, t.part)
+    found = {r.answer_key: r.value for r in out.filter("question = 'best_warehouses' AND metric = 'on_time_share'").collect()}
+    days = F.datediff(F.to_date("l_shipdate"), F.to_date("o_orderdate"))
+    shares = {str(r.l_suppkey): r.share for r in t.lineitem.join(t.orders, F.expr("l_orderkey = o_orderkey")).groupBy("l_suppkey")
+              .agg(F.avg((days <= S.ON_TIME_DAYS).cast("double")).alias("share")).collect()}
+    assert len(found) == min(5, len(shares))
+    assert sorted(found.values()) == sorted(sorted(shares.values())[-5:])
+    assert all(abs(shares[k] - v) < 1e-9 for k, v in found.items())
