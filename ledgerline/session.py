@@ -1,8 +1,8 @@
 """Session helpers: a local session for development and the shared folders jobs write to.
 
 Jobs never pick a machine-local folder on their own. Tables go under the folder named by
-``ledgerline.lake.dir`` (else ``spark.sql.warehouse.dir``); streaming checkpoints and
-lineage cuts go under ``spark.checkpoint.dir``. Both are read from the session.
+``ledgerline.lake.dir`` (else ``spark.sql.warehouse.dir``); lineage cuts go
+under ``spark.checkpoint.dir``. Both are read from the session.
 """
 
 from __future__ import annotations

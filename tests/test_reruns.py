@@ -113,3 +113,14 @@ def test_reports_are_one_file_an_order_and_a_rerun_replaces_them(spark):
         assert {os.path.basename(f): open(f).read() for f in files} == {
             "10.html": text, f"{quote('a/b é', safe='')}.html": text}
         assert len(files) == 2
+
+
+def test_a_stream_into_an_empty_lake_starts_from_the_first_row(spark):
+    folder = tempfile.mkdtemp(prefix="tickets-")
+    add_file(spark, folder, "support_tickets", [("a", T0, "A", None, "words", None)])
+    try:
+        for _ in range(2):
+            spark.conf.set("ledgerline.lake.dir", tempfile.mkdtemp(prefix="lake-"))
+            assert streaming.index_refresh_stream(spark, folder).count() == 1
+    finally:
+        spark.conf.unset("ledgerline.lake.dir")
