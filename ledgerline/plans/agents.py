@@ -1,25 +1,25 @@
 """Agent evaluation: score recorded agent runs against ground truth and compare two runs.
 
-Inputs:
-- traces: run_name, question_id, input_query, output, tool_calls array<struct<tool_name, result>>,
-  duration_ms, status
-- truth: question_id, expected_tools array<string>, expected_output
-
-Scores lie in [0, 1]. Correctness is the token F1 of the answer against the expected answer (the
-default judge; a model-backed judge can replace it as a column function); groundedness is the
-share of answer tokens found in the tool results (or the question when no tool ran); consistency
-compares an answer with the run's first answer to the same question; efficiency and tool
-selection come from the tool lists and are banded at 0.33 and 0.66.
+A trace holds a run's answer to a question, the tools it called and the question's ground truth.
+Scores lie in [0, 1] and are null where the ground truth they need is missing. Correctness is the
+token F1 of the answer against the expected answer (the default judge; a model-backed judge can
+replace it as a column function); groundedness is the share of answer tokens found in the question
+or the expected answer; consistency compares an answer with the run's first answer to the same
+question; efficiency and tool selection come from the tool lists and are banded at 0.33 and 0.66.
+``evaluate_traces`` scores traces by any Python rule the caller supplies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import tokens
+from ledgerline.operators.relational import broadcast_if_small
+from ledgerline.sources.store import TableStore, source_key
+from ledgerline.sources.tables import Tables
 
 METRICS = ("correctness", "consistency", "groundedness", "efficiency", "tool_selection")
 
@@ -46,34 +46,75 @@ def band(score: Column) -> Column:
     return (F.when(score >= 0.99, 1.0).when(score >= 0.66, 0.66).when(score >= 0.33, 0.33).otherwise(0.0))
 
 
-def score_traces(traces: DataFrame, truth: DataFrame,
-                 judge: Callable[[Column, Column], Column] = token_f1) -> DataFrame:
-    """Five scores per recorded run row."""
-    t = broadcast_truth(truth)
-    j = traces.join(t, "question_id", "left")
-    used = F.transform(F.coalesce("tool_calls", F.array()), lambda c: c["tool_name"])
-    results = F.array_join(F.transform(F.coalesce("tool_calls", F.array()), lambda c: c["result"]), " ")
-    context = F.when(F.size(used) > 0, results).otherwise(F.col("input_query"))
-    out_tokens = F.array_distinct(tokens(F.col("output")))
-    grounded = F.try_divide(F.size(F.array_intersect(out_tokens, F.array_distinct(tokens(context)))).cast("double"),
-                            F.size(out_tokens).cast("double"))
-    expected_n = F.size(F.coalesce("expected_tools", F.array().cast("array<string>")))
-    efficiency = F.when(F.size(used) <= expected_n, F.lit(1.0)).otherwise(
-        expected_n.cast("double") / F.size(used))
-    first = F.first("output").over(Window.partitionBy("run_name", "question_id")
-                                   .orderBy(F.col("duration_ms").asc_nulls_last(), F.col("output")))
-    return j.select(
-        "run_name", "question_id", "input_query",
-        judge(F.col("output"), F.col("expected_output")).alias("correctness"),
-        token_f1(F.col("output"), first).alias("consistency"),
-        F.coalesce(grounded, F.lit(1.0)).alias("groundedness"),
-        band(efficiency).alias("efficiency"),
-        band(jaccard(used, F.col("expected_tools"))).alias("tool_selection"),
+def score_traces(traces: DataFrame, judge: Callable[[Column, Column], Column] = token_f1) -> DataFrame:
+    """Five scores per distinct trace."""
+    traces = traces.distinct()
+    first = (traces.groupBy("run_name", "question_id")
+             .agg(F.min_by("answer", F.struct("attempt", "trace_id")).alias("_first")))
+    rows = traces.join(first, ["run_name", "question_id"], "left")
+    truth = F.col("ground_truth")
+    used = F.coalesce("tool_calls", F.array().cast("array<string>"))
+    expected = F.coalesce(truth["expected_tools"], F.array().cast("array<string>"))
+    words = F.array_distinct(tokens(F.col("answer")))
+    context = F.array_distinct(tokens(F.concat_ws(" ", truth["question"], truth["expected_answer"])))
+    grounded = F.try_divide(F.size(F.array_intersect(words, context)).cast("double"), F.size(words).cast("double"))
+    efficiency = F.when(F.size(used) <= F.size(expected), F.lit(1.0)).otherwise(F.size(expected) / F.size(used))
+
+    def known(score: Column, needed: Column = truth) -> Column:
+        return F.when(needed.isNotNull(), score)
+
+    return rows.select(
+        "trace_id", "run_name", "question_id", "attempt",
+        known(judge(F.col("answer"), truth["expected_answer"]), truth["expected_answer"]).alias("correctness"),
+        token_f1(F.col("answer"), F.col("_first")).alias("consistency"),
+        known(F.coalesce(grounded, F.lit(1.0))).alias("groundedness"),
+        known(band(efficiency)).alias("efficiency"),
+        known(band(jaccard(used, expected))).alias("tool_selection"),
         "duration_ms", "status")
 
 
-def broadcast_truth(truth: DataFrame) -> DataFrame:
-    return truth.select("question_id", "expected_tools", "expected_output")
+Metric = Callable[[Row, Row], float]
+
+
+def tool_overlap(trace: Row, truth: Row) -> float:
+    """Agreement of the tools called with the tools expected, whatever their order or repetition."""
+    expected, called = set(truth["expected_tools"] or ()), set(trace["tool_calls"] or ())
+    return 2 * len(expected & called) / (len(expected) + len(called)) if expected or called else 1.0
+
+
+def guarded(metric: Metric) -> Callable[[Row, Row | None], float | None]:
+    """The metric with null for a missing ground truth, an error, or a result outside 0 to 1."""
+    def score(trace, truth):
+        if truth is None:
+            return None
+        try:
+            value = float(metric(trace, truth))
+        except Exception:  # a rule supplied by the caller may fail on a row without stopping the run
+            return None
+        return value if 0.0 <= value <= 1.0 else None
+    return score
+
+
+def evaluate_traces(traces: DataFrame, metric: Metric = tool_overlap) -> DataFrame:
+    """One score per distinct trace by a supplied Python rule of (trace, its ground truth)."""
+    score = F.udf(guarded(metric), "double")
+    distinct = traces.distinct()
+    trace = F.struct(*[c for c in traces.columns if c != "ground_truth"])
+    return distinct.select("trace_id", "run_name", "question_id", "attempt", score(trace, "ground_truth").alias("score"))
+
+
+def store_evaluation(store: TableStore, scores: DataFrame) -> DataFrame:
+    """Store row scores and each run's mean, replacing those of the runs evaluated; returns rows with their run's mean.
+
+    Stored results of other runs are carried over into the new version.
+    """
+    new = store.write(scores, "latest_scores")
+    means = store.write(new.groupBy("run_name").agg(F.avg("score").alias("run_score")), "latest_run_scores")
+    for name, rows in (("trace_scores", new), ("run_scores", means)):
+        if store.exists(name):
+            rows = rows.unionByName(store.read(name).join(means, "run_name", "left_anti"))
+        store.write(rows, name)
+    return new.join(broadcast_if_small(means), "run_name", "left").select(*scores.columns, "run_score")
 
 
 def compare_runs(scores: DataFrame, baseline: str, candidate: str) -> DataFrame:
@@ -94,3 +135,16 @@ def compare_runs(scores: DataFrame, baseline: str, candidate: str) -> DataFrame:
     both = per_q.unionByName(overall)
     return (both.withColumn("difference", F.col("candidate_score") - F.col("baseline_score"))
             .select(F.lit(baseline).alias("baseline"), F.lit(candidate).alias("candidate"), "*"))
+
+
+def agent_trace_scores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return score_traces(Tables(spark, source_dir).agent_traces)
+
+
+def compare_eval_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return compare_runs(score_traces(Tables(spark, source_dir).agent_traces), "baseline", "candidate-1")
+
+
+def supplied_metric_evaluation_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, f"agent_evaluation/{source_key(source_dir)}")
+    return store_evaluation(store, evaluate_traces(Tables(spark, source_dir).agent_traces, tool_overlap))

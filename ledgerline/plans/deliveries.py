@@ -1,23 +1,35 @@
 """Delivery commitments, work orders and material readiness.
 
-Inputs are DataFrames with these columns:
-- deliveries: wo_id, product_name, promise_date, estimated_ship, on_time, risk_reason, plant_id
-- work_orders: wo_id, product_name, production_line, quantity, due_date, status, material_status, plant_id
-- materials: material_name, qty_required, qty_on_hand, qty_short, expected_resolution, impact_severity, affected_wo
+A work order document holds its material requirements and delivery commitments as lists;
+``deliveries_of`` and ``materials_of`` give them one row each, with the work order's own fields:
+- deliveries: wo_id, product_name, plant_id, promise_date, estimated_ship, on_time, risk_reason
+- materials: affected_wo, material_name, qty_required, qty_on_hand, qty_short, expected_resolution, impact_severity
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import week_start
 from ledgerline.operators.metrics import Dimension, Metric, MetricModel, Table
+from ledgerline.sources.tables import Tables
 
 ON_TIME_TARGET_PCT = 95.0
 AVAILABLE = "Available"
+AS_OF = dt.date(2026, 6, 30)
+
+
+def deliveries_of(work_orders: DataFrame) -> DataFrame:
+    """Every delivery commitment, repeated ones included."""
+    return work_orders.select("wo_id", "product_name", "plant_id", F.inline("deliveries"))
+
+
+def materials_of(work_orders: DataFrame) -> DataFrame:
+    """Every distinct material requirement of every work order."""
+    return work_orders.select(F.col("wo_id").alias("affected_wo"), F.inline(F.array_distinct("materials")))
 
 
 def on_time_delivery(deliveries: DataFrame, by_week: bool = False, target: float = ON_TIME_TARGET_PCT) -> DataFrame:
@@ -51,8 +63,14 @@ def material_shortages(materials: DataFrame, work_orders: DataFrame) -> DataFram
     return short.unionByName(waiting)
 
 
-def material_availability_by_line(work_orders: DataFrame, lines: tuple[str, ...] | None = None) -> DataFrame:
+def material_availability_by_line(work_orders: DataFrame, lines: tuple[str, ...] | None = None,
+                                  due_from: dt.date | None = None, due_to: dt.date | None = None) -> DataFrame:
+    """Share of work orders with their material available, per line; optionally only those due in a span."""
     rows = work_orders.filter(F.col("production_line").isin(*lines)) if lines else work_orders
+    if due_from:
+        rows = rows.filter(F.col("due_date") >= F.lit(due_from))
+    if due_to:
+        rows = rows.filter(F.col("due_date") <= F.lit(due_to))
     return (rows.groupBy("production_line")
             .agg(F.count(F.lit(1)).alias("work_orders"),
                  F.count_if(F.col("material_status") == AVAILABLE).alias("available"))
@@ -97,3 +115,53 @@ def work_order_model() -> MetricModel:
 def work_order_metrics(work_orders: DataFrame, dimensions=("production_line", "status", "due_date")) -> DataFrame:
     return work_order_model().bind({"work_orders": work_orders}).query(
         list(dimensions), ["order_count", "total_quantity", "at_risk_count"])
+
+
+def delivery_risk_causes(work_orders: DataFrame) -> DataFrame:
+    """Late deliveries with their work order's material shortages, and whether those are resolved
+    by the promised date. Shortages are summed inside each work order's row, so nothing fans out."""
+    short = F.filter(F.array_distinct("materials"), lambda m: m["qty_short"] > 0)
+    late = F.filter(F.array_distinct("deliveries"), lambda d: d["on_time"] == F.lit(False))
+    undated = F.exists("_short", lambda m: m["expected_resolution"].isNull())
+    orders = work_orders.select("wo_id", "plant_id", "production_line", "material_status", short.alias("_short"), late.alias("_late")).select(
+        "wo_id", "plant_id", "production_line", "material_status", F.size("_short").cast("bigint").alias("short_materials"),
+        F.aggregate("_short", F.lit(0).cast("bigint"), lambda acc, m: acc + m["qty_short"]).alias("total_qty_short"),
+        F.when(~undated, F.array_max(F.col("_short.expected_resolution"))).alias("last_resolution"), F.inline("_late"))
+    return orders.select(
+        "wo_id", "plant_id", "promise_date", "estimated_ship", "risk_reason",
+        F.datediff("estimated_ship", "promise_date").alias("days_late"), "production_line", "material_status",
+        "short_materials", "total_qty_short", "last_resolution",
+        (F.col("last_resolution") <= F.col("promise_date")).alias("covered_in_time")).orderBy("promise_date", "wo_id")
+
+
+def on_time_delivery_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The overall share (null week) and the share per promise week."""
+    deliveries = deliveries_of(Tables(spark, source_dir).work_orders)
+    overall = on_time_delivery(deliveries).withColumn("promise_week", F.lit(None).cast("date"))
+    return overall.unionByName(on_time_delivery(deliveries, by_week=True))
+
+
+def at_risk_deliveries_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return at_risk_deliveries(deliveries_of(Tables(spark, source_dir).work_orders), AS_OF)
+
+
+def delivery_risk_causes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_risk_causes(Tables(spark, source_dir).work_orders)
+
+
+def material_shortages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    work_orders = Tables(spark, source_dir).work_orders
+    return material_shortages(materials_of(work_orders), work_orders)
+
+
+def material_availability_by_line_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return material_availability_by_line(Tables(spark, source_dir).work_orders)
+
+
+def material_readiness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    work_orders = Tables(spark, source_dir).work_orders
+    return material_readiness(work_orders, materials_of(work_orders), AS_OF)
+
+
+def work_order_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return work_order_metrics(Tables(spark, source_dir).work_orders)

@@ -9,6 +9,7 @@ streaming job share the same rules.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -332,3 +333,25 @@ def bronze_constraint_contract_job(spark: SparkSession, source_dir: str) -> Data
     report = rule_report(items, contract)
     return listed.join(report.drop("predicate"), "rule_name").select(
         "table_name", "rule_name", "predicate", "violations", "checked_rows")
+
+
+TICKETS_DDL = ("ticket_id string, received_at timestamp_ntz, customer_name string, customer_account_tier string, "
+               "ticket_text string")
+TICKET_LOAD_TIME = dt.datetime(2026, 7, 1)
+DATED_BEFORE = dt.datetime(2026, 4, 1)
+
+
+def append_tickets(store: TableStore, rows: DataFrame, part: str, load_time: dt.datetime) -> None:
+    """Add tickets by the columns they list; a ticket without a received_at column gets the load time."""
+    loaded = F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
+    store.insert(rows, "tickets", TICKETS_DDL, {"received_at": loaded}, part)
+
+
+def ticket_append_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets of the first quarter with all their columns, later ones by id, name and text only."""
+    tickets = Tables(spark, source_dir).support_tickets
+    store = TableStore(spark, f"ticket_append/{source_key(source_dir)}")
+    early = F.coalesce(F.col("received_at") < F.lit(DATED_BEFORE.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(False))
+    append_tickets(store, tickets.filter(early).drop("expected_output"), "dated", TICKET_LOAD_TIME)
+    append_tickets(store, tickets.filter(~early).select("ticket_text", "ticket_id", "customer_name"), "undated", TICKET_LOAD_TIME)
+    return store.read_appended("tickets")

@@ -161,6 +161,40 @@ def kpi_deltas(production: DataFrame, issues: DataFrame) -> DataFrame:
         F.coalesce("open_issues", F.lit(0)).cast("bigint").alias("open_issues"))
 
 
+def oee_drop_drivers(production: DataFrame) -> DataFrame:
+    """Each line's contribution to its plant's weekly OEE change, and the factor that fell most.
+
+    Weeks end at the plant's latest production date. A line's contribution weighs its distance
+    from the plant's earlier mean by its share of runs, so a plant's contributions add up to its
+    change. Runs lacking a factor and plants without runs in both weeks are left out.
+    """
+    latest = production.groupBy("plant_id").agg(F.max("production_date").alias("latest_date"))
+    rows = production.join(broadcast_if_small(latest), "plant_id").filter(run_oee().isNotNull())
+    age = F.datediff("latest_date", "production_date")
+    weeks = {"cur": age.between(0, 6), "prev": age.between(7, 13)}
+    factors = ("availability", "performance", "quality")
+    by_line = rows.filter(age.between(0, 13)).groupBy("plant_id", "line_name").agg(
+        *[F.count_if(week).alias(f"{w}_n") for w, week in weeks.items()],
+        *[F.sum(F.when(week, run_oee() * 100)).alias(f"{w}_sum") for w, week in weeks.items()],
+        *[F.avg(F.when(week, F.col(f"{f}_pct"))).alias(f"{w}_{f}") for w, week in weeks.items() for f in factors])
+    plant = Window.partitionBy("plant_id")  # a plant has few lines
+    cur_n, prev_n = F.sum("cur_n").over(plant), F.sum("prev_n").over(plant)
+    lines = (by_line.withColumn("_cur_runs", cur_n).withColumn("_prev_runs", prev_n)
+             .withColumn("_before", F.sum("prev_sum").over(plant) / F.nullif(prev_n, F.lit(0)))
+             .filter((F.col("_cur_runs") > 0) & (F.col("_prev_runs") > 0)))
+
+    def weighted(week: str) -> Column:
+        distance = F.try_divide(F.col(f"{week}_sum"), F.col(f"{week}_n")) - F.col("_before")
+        return F.coalesce(F.col(f"{week}_n") / F.col(f"_{week}_runs") * distance, F.lit(0.0))
+
+    changes = [((F.col(f"cur_{f}") - F.col(f"prev_{f}")) * 100).alias(f"{f}_change") for f in factors]
+    out = lines.select("plant_id", "line_name", F.try_divide("cur_sum", "cur_n").alias("oee_current"),
+                       F.try_divide("prev_sum", "prev_n").alias("oee_previous"),
+                       (weighted("cur") - weighted("prev")).alias("contribution"), *changes)
+    lowest = F.least(*[f"{f}_change" for f in factors])
+    return out.withColumn("main_factor", F.coalesce(*[F.when(F.col(f"{f}_change") == lowest, F.lit(f)) for f in factors]))
+
+
 def line_utilization(production: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     util = F.avg("availability_pct") * 100
     out = since(production, as_of, 7).groupBy("plant_id", "line_name").agg(util.alias("utilization_pct"))
@@ -276,6 +310,10 @@ def kpi_deltas_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpi_deltas(t.production, t.plant_issues)
 
 
+def oee_drop_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return oee_drop_drivers(Tables(spark, source_dir).production)
+
+
 def line_utilization_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return line_utilization(Tables(spark, source_dir).production)
 

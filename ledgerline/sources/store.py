@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerline.session import lake_dir, new_run_id
 
@@ -99,6 +102,19 @@ class TableStore:
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def insert(self, df: DataFrame, name: str, schema: str, defaults: Mapping[str, Column] | None = None,
+               part: str | None = None) -> str:
+        """Append rows that list only some of the table's columns, matched by name in any order.
+
+        A listed column keeps its values, nulls included; an omitted one takes its default, else
+        null. An unknown or repeated column fails before anything is written."""
+        fields = StructType.fromDDL(schema).fields
+        unknown = set(df.columns) - {f.name for f in fields}
+        if unknown or len(set(df.columns)) < len(df.columns):
+            raise ValueError(f"table {name}: unknown or repeated columns in {df.columns}")
+        values = {f.name: F.col(f.name) if f.name in df.columns else (defaults or {}).get(f.name, F.lit(None)) for f in fields}
+        return self.append(df.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in fields]), name, part)
+
     def read_appended(self, name: str, schema: str | None = None) -> DataFrame:
         found = self.parts(name)
         if not found:

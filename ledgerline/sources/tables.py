@@ -59,6 +59,29 @@ SCHEMAS: dict[str, str] = {
         "ticket_text string, expected_output struct<division:string,issue_type:string,priority:string,"
         "customer_segment:string,sla_flag:boolean>"
     ),
+    # nested documents: work orders, sales orders, labelled examples and agent runs
+    "work_orders": (
+        "wo_id string, product_name string, production_line string, quantity bigint, due_date date, status string, "
+        "material_status string, plant_id string, "
+        "materials array<struct<material_name:string,qty_required:bigint,qty_on_hand:bigint,qty_short:bigint,"
+        "expected_resolution:date,impact_severity:string>>, "
+        "deliveries array<struct<promise_date:date,estimated_ship:date,on_time:boolean,risk_reason:string>>"
+    ),
+    "sales_orders": (
+        "order_id bigint, customer_name string, region string, order_date date, requested_ship_date date, "
+        "status string, priority string, channel string, sales_rep string, "
+        "lines array<struct<line_number:bigint,product_name:string,category:string,quantity:bigint,"
+        "unit_price:decimal(10,2),discount_pct:decimal(5,2),total_amount:decimal(12,2)>>, "
+        "shipments array<struct<shipment_number:bigint,ship_date:date,warehouse:string,on_time:boolean,"
+        "days_to_ship:bigint,shipping_cost:decimal(10,2),carrier:string>>, "
+        "notes array<struct<note_number:bigint,note_type:string,note_content:string>>"
+    ),
+    "labelled_set": "example_id string, ticket_text string, expected_output string",
+    "agent_traces": (
+        "trace_id bigint, run_name string, question_id string, attempt bigint, answer string, "
+        "tool_calls array<string>, duration_ms bigint, status string, "
+        "ground_truth struct<question:string,expected_tools:array<string>,expected_answer:string>"
+    ),
     # shared order, text and telemetry tables
     "region": "r_regionkey int, r_name string",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
