@@ -8,6 +8,7 @@ linear scan finds the contiguous region with the highest sum. Elements that are
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -28,66 +29,100 @@ LEAST = 0.01  # of any weight, up for words and down for tags
 UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<(head|script|style|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^<>]*(?:>|\Z)""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-LETTERS = re.compile(r"[a-z]+")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3",
           "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead",
           "tr", "ul"}
 INLINE = {"a", "abbr", "b", "br", "cite", "code", "em", "i", "img", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "u"}
-# Elements that are never content, by name and by the words of their class, id and role.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose end may be left out: tags of the first set end them, unless one of the second set is open inside.
+ENDED_BY = {"p": (BLOCKS | {"nav", "footer", "aside", "form", "menu", "dialog", "header"}) - {"html", "body", "caption", "summary"},
+            "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+HELD_BY = {"p": BLOCKS | {"button", "object"}, "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}}
+# Elements that are never content, by name and by their whole class names, id and role.
 SKIPPED = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "header"}
-SKIPPED_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
+SKIPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                  "cookie", "cookies", "footer", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
-                 "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+                 "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
+                 "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-list", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice",
+                 "main-nav", "nav-menu", "newsletter-signup", "related-articles", "related-posts", "search-form", "share-buttons", "site-footer",
+                 "site-nav", "social-links", "social-share"}
 
 Part = tuple[str, str]  # a tag's name and "", or WORDS and the text
 
 
-def is_skipped(name: str, attributes: str, open_names: list[str]) -> bool:
+def is_skipped(name: str, attributes: str, in_marked: bool) -> bool:
     if name in ("html", "body", *MARKED):
         return False
     if name in SKIPPED:
-        return not (name == "header" and any(m in open_names for m in MARKED))  # an article's own header holds its title
-    return any(word in SKIPPED_WORDS for m in NAMED.finditer(attributes) for word in LETTERS.findall((m[1] or m[2] or m[3] or "").lower()))
+        return not (name == "header" and in_marked)  # an article's own header holds its title
+    return any(word in SKIPPED_NAMES for m in NAMED.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split())
+
+
+def ends_of(tags: list[re.Match]) -> tuple[dict[int, int], list[bool]]:
+    """The tag that ends each element whose end is known, by the number of its first tag; and whether a marked element is open after each tag."""
+    ends, inside, marked = {}, [], 0
+    names, begins = [], []
+
+    def close(depth: int, at: int) -> None:
+        nonlocal marked
+        for name, begin in zip(names[depth:], begins[depth:]):
+            marked -= name in MARKED
+            if name in ENDED_BY:
+                ends[begin] = at
+        del names[depth:], begins[depth:]
+
+    for i, tag in enumerate(tags):
+        name = (tag[2] or "").lower()
+        if tag[1]:
+            if name in names:
+                depth = len(names) - 1 - names[::-1].index(name)
+                ends[begins[depth]] = i
+                close(depth, i)
+        elif name:
+            for ended, by in ENDED_BY.items():
+                if name in by:
+                    depth = next((d for d in range(len(names) - 1, -1, -1) if names[d] == ended or names[d] in HELD_BY[ended]), None)
+                    if depth is not None and names[depth] == ended:
+                        close(depth, i)
+            if name not in VOID:
+                names.append(name)
+                begins.append(i)
+                marked += name in MARKED
+        inside.append(marked > 0)
+    return ends, inside
 
 
 def parts_of(html: str) -> Iterator[tuple[str, str, bool]]:
-    """Tags and texts in page order outside skipped elements, and whether a marked element holds them."""
+    """Tags and texts in page order outside skipped elements, and whether a marked element holds them.
+
+    An element without a known end is kept, and so is one that holds a marked element. One that is
+    skipped for its class, id or role must not hold a heading of a marked element either.
+    """
     html = UNREAD.sub(" ", html)
-    last_close = {m[1].lower(): m.start() for m in re.finditer(r"</([a-zA-Z][\w:-]*)", html)}
-    open_names: list[str] = []
-    skipped_from, at = None, 0
-    inside = 0
-    for tag in TAG.finditer(html):
-        if skipped_from is None and tag.start() > at:
-            yield WORDS, html[at:tag.start()], inside > 0
+    tags = list(TAG.finditer(html))
+    ends, inside = ends_of(tags)
+    opened = [not t[1] and (t[2] or "").lower() for t in tags]
+    marks = [i for i, name in enumerate(opened) if name in MARKED]
+    titles = [i for i, name in enumerate(opened) if name in HEADINGS and inside[i]]
+    holds = lambda places, begin, end: bisect_left(places, begin) < bisect_left(places, end)
+    i = at = 0
+    while i < len(tags):
+        tag, name = tags[i], (tags[i][2] or "").lower()
+        if tag.start() > at:
+            yield WORDS, html[at:tag.start()], i > 0 and inside[i - 1]
         at = tag.end()
-        if not tag[2]:
-            continue
-        name = tag[2].lower()
-        if tag[1]:
-            if name in open_names:
-                depth = len(open_names) - 1 - open_names[::-1].index(name)
-                inside -= sum(n in MARKED for n in open_names[depth:])
-                del open_names[depth:]
-                if skipped_from is not None and depth <= skipped_from:
-                    skipped_from = None
-                    continue
-            if skipped_from is None:
-                yield name, "", inside > 0
+        end = ends.get(i)
+        if end is not None and is_skipped(name, tag[3], inside[i]) and not holds(marks, i, end) and (name in SKIPPED or not holds(titles, i, end)):
+            own = tags[end][1] and tags[end][2].lower() == name
+            i, at = (end + 1, tags[end].end()) if own else (end, tags[end].start())
             continue
-        if skipped_from is None:
-            # An element that is never closed has no known end, so its text is kept.
-            if name not in VOID and last_close.get(name, -1) > at and is_skipped(name, tag[3], open_names):
-                skipped_from = len(open_names)
-            else:
-                yield name, "", inside > 0
-        if name not in VOID:
-            open_names.append(name)
-            inside += name in MARKED
-    if skipped_from is None and at < len(html):
-        yield WORDS, html[at:], inside > 0
+        if name:
+            yield name, "", inside[i] and (bool(tag[1]) or inside[i - 1] and i > 0)
+        i += 1
+    if at < len(html):
+        yield WORDS, html[at:], bool(tags) and inside[-1]
 
 
 def known_name(name: str) -> str:
