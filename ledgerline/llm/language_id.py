@@ -128,14 +128,16 @@ def piece_probabilities(labelled: DataFrame, vocabulary: bytes, text_col: str, l
 
 def identified_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          lang_col: str = "lang", vocabulary_path: str | None = None, carry: tuple[str, ...] = (),
-                         fit_documents: int = FIT_DOCUMENTS, pred_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
+                         fit_documents: int = FIT_DOCUMENTS, pred_col: str = "lang_pred", score_col: str = "score",
+                         fit_col: str | None = None) -> DataFrame:
     """One row per input row: the id, the ``carry`` columns, lang_pred and score (or the names given).
 
     ``labelled`` holds the texts to learn from; rows without a language are ignored there, and no
     column but the text is used to predict. score is the predicted language's share of the summed
     probabilities, all languages being equally likely beforehand. Null texts, texts without letters
-    and any text when nothing is labelled are ``und`` with score 0. Repeated rows repeat; an empty
-    table gives no rows.
+    and any text when nothing is labelled are ``und`` with score 0. ``fit_col`` names one more column: the
+    log probability per letter in the predicted language, which is low for texts in none of the
+    languages, however far one is ahead. Repeated rows repeat; an empty table gives no rows.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     with open(path, "rb") as file:
@@ -144,22 +146,26 @@ def identified_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "do
     sent = docs.sparkSession.sparkContext.broadcast(probabilities)
     read = docs.select(F.col(id_col), *carry, text_of(text_col).alias("_text"))
     kept = read.columns[:-1]
-    schema = read.drop("_text").selectExpr("*", f"'' AS `{pred_col}`", f"0D AS `{score_col}`").schema
+    schema = read.drop("_text").selectExpr("*", f"'' AS `{pred_col}`", f"0D AS `{score_col}`", *([f"0D AS `{fit_col}`"] if fit_col else [])).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(sent.value, len(languages)) if languages else None
         for batch in batches:
-            named, sure = [UNDETERMINED] * len(batch), np.zeros(len(batch))
+            named, sure, fit = [UNDETERMINED] * len(batch), np.zeros(len(batch)), np.zeros(len(batch))
             if model is not None:
                 numbers = [np.fromiter(map(model.__getitem__, words_of(t.as_py())), np.int64) for t in batch.column(len(kept))]
                 model.learn_new()
+                lengths = np.fromiter(map(len, model), np.int64, len(model)) if fit_col else None
                 for i, own in enumerate(numbers):
                     if len(own):
                         total = model.scores[own].sum(0)
                         best = int(total.argmax())
                         named[i], sure[i] = languages[best], 1 / np.exp(total - total[best]).sum()
+                        if fit_col:
+                            fit[i] = total[best] / lengths[own].sum()
                 if len(model) > CACHED_WORDS:
                     model.forget()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(named, pa.string()), pa.array(sure)], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(named, pa.string()), pa.array(sure),
+                                              *([pa.array(fit)] if fit_col else [])], schema.names)
 
     return read.mapInArrow(predict, schema)
