@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontamination, exact_dedup, html_text, language_id, mixing, ngram_lm, packing, secrets, sharding,
-                            simhash)
+from ledgerline.llm import (collocations, decontamination, exact_dedup, html_text, language_id, mixing, ngram_lm, packing, secrets, sharding,
+                            simhash, toxicity, vector_codes)
 from ledgerline.llm.shared import ascii_lower, text_of
 
 SHARDS = 24
@@ -92,3 +92,23 @@ def mixed_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     taken = mixing.mixed(docs, {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("topic")})
     return taken.select("doc_id", "source", "lang", "topic", mixing.words_in(text_of("text")).cast("long").alias("n_tokens"),
                         F.col("_probability").alias("probability"))
+
+
+def document_toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones of three quarters."""
+    held_out = id_remainder(4) == HELD_OUT_QUARTER
+    docs = documents(spark, source_dir).withColumn("held_out", held_out)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").filter(~held_out)
+    scores = toxicity.toxicity_scores(docs, labels, carry=("held_out",))
+    return scores.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def document_phrases_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words go together most."""
+    return collocations.phrases(documents(spark, source_dir))
+
+
+def vector_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as four codebook indexes, with its error and that of its label."""
+    codes = vector_codes.encoded(spark.read.parquet(f"{source_dir}/embeddings.parquet"), carry=("label",))
+    return vector_codes.with_group_error(codes, "label").select("vec_id", "code", "error", "label_error", "codebooks_sha256")
