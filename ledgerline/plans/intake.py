@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.quality import (ColumnSpec, Rule, TableContract, error_records, rule_report,
                                           typed_load)
+from ledgerline.operators.relational import union_all
 from ledgerline.sources.store import TableStore, source_key
 from ledgerline.sources.tables import Tables
 
@@ -158,10 +159,34 @@ def merge_batches(state: DataFrame, applicable: DataFrame) -> DataFrame:
                                "first_batch_id", "last_batch_id")
 
 
+VERSIONS_DDL = ("batch_id bigint, order_id bigint, customer_name string, order_date date, total_amount decimal(10,2), "
+                "quantity bigint, status string")
+ORDERS_DDL = ("order_id bigint, customer_name string, order_date date, quantity bigint, total_amount decimal(10,2), "
+              "status string, first_batch_id bigint, last_batch_id bigint")
+ORDER_BUCKETS = 64
+
+
+def apply_to_buckets(store: TableStore, accepted: DataFrame, part: str) -> None:
+    """Apply accepted feed rows to the keyed orders, rewriting only the hash buckets of the orders they name.
+
+    Beside the orders, each bucket keeps all versions its orders were sent in. Rows of a known batch may
+    therefore come at any time, in any order: whether they repeat, change or conflict with earlier rows
+    is decided as if the whole batch had come at once."""
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS)).cast("int").alias("bucket")
+    sent = accepted.select("batch_id", *TYPED_COLUMNS).distinct()
+    touched = [r["bucket"] for r in sent.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    versions = store.read_buckets("order_versions", VERSIONS_DDL, "order_id", touched).unionByName(sent).distinct()
+    store.replace_buckets(versions.select("*", bucket), "order_versions", touched, part)
+    versions = store.read_buckets("order_versions", VERSIONS_DDL, "order_id", touched)
+    applicable, duplicates = batch_candidates(versions.withColumn("accepted", F.lit(True)))
+    store.replace_buckets(duplicates.select("*", bucket), "duplicate_rows", touched, part)
+    store.replace_buckets(upsert_state(applicable).select("*", bucket), "orders", touched, part)
+
+
 def empty_orders_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "order_id bigint, customer_name string, order_date date, quantity bigint, "
-                                     "total_amount decimal(10,2), status string, first_batch_id bigint, "
-                                     "last_batch_id bigint")
+    return spark.createDataFrame([], ORDERS_DDL)
 
 
 # --------------------------------------------------------------------------- logged update
@@ -204,43 +229,54 @@ def _store(spark: SparkSession, source_dir: str) -> TableStore:
     return TableStore(spark, f"order_intake/{source_key(source_dir)}")
 
 
-def load_new_batches(store: TableStore, feed: DataFrame) -> list[str]:
-    """Check the feed's batches that no earlier load has taken and store them as one load; returns all loads.
+def new_rows(store: TableStore, feed: DataFrame) -> DataFrame:
+    """The feed's rows that no earlier load has taken, with the file they are from.
 
-    A batch is complete when it arrives. Every later table takes its rows from a stored load under
-    the load's name, so a run that stopped half-way is finished by the next one, and a rerun adds
-    nothing. Loads of one feed run one at a time.
+    Files count, not batch ids, as a batch may come in several files. Of a file that was written again
+    only the rows that it did not hold before are new."""
+    rows = feed.select("*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("written_at"))
+    if not store.parts("checked_rows"):
+        return rows
+    taken = store.read_appended("checked_rows")
+    rows = rows.join(taken.select("source_file", "written_at").distinct(), ["source_file", "written_at"], "left_anti")
+    written = rows.select("source_file", "written_at").distinct()
+    columns = [*feed.columns, "source_file"]
+    held = taken.join(written, "source_file", "left_semi").select(
+        *[F.col(f"raw_{c}").alias(c) if c in TYPED_COLUMNS else F.col(c) for c in columns])
+    return rows.select(columns).exceptAll(held).join(written, "source_file")
+
+
+def load_new_rows(store: TableStore, feed: DataFrame) -> list[str]:
+    """Check the rows that are new in the feed and store them as one load; returns the names of all loads.
+
+    Every later table takes its rows from a stored load under the load's name, so a run that stopped
+    half-way is finished by the next one, and a rerun adds nothing. Loads of one feed run one at a time.
     """
-    loads = store.part_keys("checked_feed")
-    new = feed
-    if loads:
-        taken = store.read_appended("checked_feed").select(F.col("batch_id").alias("_taken")).distinct()
-        new = feed.join(taken, F.col("batch_id").eqNullSafe(F.col("_taken")), "left_anti")
+    loads, new = store.part_keys("checked_rows"), new_rows(store, feed)
     if not loads or not new.isEmpty():
         loads.append(f"{len(loads):09d}")
-        store.append(quarantine(new), "checked_feed", part=loads[-1])
+        store.append(typed_load(new, ORDERS_CONTRACT, keep=(*FEED_KEYS, "source_file", "written_at")), "checked_rows", part=loads[-1])
+    done = store.part_keys("orders")
     for load in loads:
-        store.append(accepted_orders(store.read_part("checked_feed", load)), "orders", part=load)
+        if load not in done:
+            store.append(accepted_orders(store.read_part("checked_rows", load)), "orders", part=load)
     return loads
 
 
 def write_error_log(store: TableStore, loads: list[str]) -> DataFrame:
     """The open errors: rejected rows of every load, less those that a repair has recovered."""
-    repaired = set(store.part_keys("repaired"))
-    log = None
-    for load in loads:
-        rows = (store.read_part("repaired", load).withColumn("accepted", F.col("recovered")) if load in repaired
-                else store.read_part("checked_feed", load))
-        errors = error_records(rows, ORDERS_CONTRACT, keep=("batch_id",))
-        log = errors if log is None else log.unionByName(errors)
-    return store.write(log, "order_errors")
+    repaired = store.part_keys("repaired")
+    unrepaired = [load for load in loads if load not in repaired]
+    rows = [store.read_parts("repaired", repaired).withColumnRenamed("recovered", "accepted")] if repaired else []
+    rows += [store.read_parts("checked_rows", unrepaired)] if unrepaired else []
+    return store.write(union_all([error_records(r, ORDERS_CONTRACT, keep=("batch_id",)) for r in rows]), "order_errors")
 
 
 def order_intake_quarantine_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the feed; append accepted rows to the orders target and log rejected rows in the error table."""
     store = _store(spark, source_dir)
-    write_error_log(store, load_new_batches(store, Tables(spark, source_dir).order_intake))
-    return store.read_appended("checked_feed")
+    write_error_log(store, load_new_rows(store, Tables(spark, source_dir).order_intake))
+    return store.read_appended("checked_rows").drop("source_file", "written_at")
 
 
 def order_intake_error_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,9 +286,12 @@ def order_intake_error_summary_job(spark: SparkSession, source_dir: str) -> Data
 def order_intake_repair_replay_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repair the rejected rows of every load once: recovered rows move from the error log to the orders target."""
     store = _store(spark, source_dir)
-    loads = load_new_batches(store, Tables(spark, source_dir).order_intake)
+    loads = load_new_rows(store, Tables(spark, source_dir).order_intake)
+    done = store.part_keys("orders")
     for load in loads:
-        rejected = store.read_part("checked_feed", load).filter(~F.col("accepted")).select(*FEED_KEYS, *RAW_COLUMNS)
+        if f"{load}-repaired" in done:
+            continue
+        rejected = store.read_part("checked_rows", load).filter(~F.col("accepted")).select(*FEED_KEYS, *RAW_COLUMNS)
         store.append(repair(rejected), "repaired", part=load)
         recovered = store.read_part("repaired", load).filter("recovered").select(*FEED_KEYS, *TYPED_COLUMNS)
         store.append(recovered, "orders", part=f"{load}-repaired")

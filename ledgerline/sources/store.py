@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import time
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +63,10 @@ class TableStore:
         """The rows appended under one ``part`` name."""
         return self.spark.read.parquet(next(p for p in self.parts(name) if f"/{PART_PREFIX}{part}~" in p))
 
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """The rows appended under any of some ``part`` names."""
+        return self.spark.read.parquet(*[p for p, key in zip(self.parts(name), self.part_keys(name)) if key in parts])
+
     def _committed(self, name: str, prefix: str) -> list[str]:
         base = self.path(name)
         if not self._exists(base):
@@ -87,7 +91,7 @@ class TableStore:
     def _stamp(prefix: str) -> str:
         return f"{prefix}{int(time.time() * 1000):015d}-{new_run_id()}"
 
-    def append(self, df: DataFrame, name: str, part: str | None = None) -> str:
+    def append(self, df: DataFrame, name: str, part: str | None = None, partition_by: Sequence[str] = ()) -> str:
         """Add rows to an append-only table as a new committed part; returns the part's path.
         With ``part`` given (e.g. a batch id) a part that is already committed is not written
         again, which makes replays idempotent."""
@@ -99,7 +103,7 @@ class TableStore:
         else:
             folder = self._stamp(PART_PREFIX)
         target = f"{self.path(name)}/{folder}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
         return target
 
     def insert(self, df: DataFrame, name: str, schema: str, defaults: Mapping[str, Column] | None = None,
@@ -123,6 +127,26 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*found)
 
+    def replace_buckets(self, rows: DataFrame, name: str, buckets: Collection[int], part: str) -> None:
+        """Replace some buckets of a keyed table; ``rows`` holds all rows of these and their ``bucket``.
+
+        ``part`` names must sort in the order of the changes. Every bucket also gets a row of nulls, so
+        that one without rows left still hides its older ones."""
+        marks = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        self.append(rows.unionByName(marks, allowMissingColumns=True).repartition(len(buckets), "bucket"), name, part, ["bucket"])
+
+    def read_buckets(self, name: str, schema: str, key: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of a keyed table, or of some of its buckets only."""
+        newest = {}
+        for path in self.parts(name):
+            fs, jpath = self._fs(path)
+            newest |= {c.getName(): c.toString() for c in (status.getPath() for status in fs.listStatus(jpath))}
+        found = [path for bucket, path in newest.items() if bucket.startswith("bucket=")
+                 and (buckets is None or int(bucket.removeprefix("bucket=")) in buckets)]
+        if not found:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*found).filter(F.col(key).isNotNull())
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
               fmt: str = "parquet") -> DataFrame:
         """Write a new version of ``name`` and return it read back (which also cuts lineage)."""

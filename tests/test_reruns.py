@@ -9,6 +9,7 @@ from urllib.parse import quote
 
 from ledgerline.plans import classification, intake, reports
 from ledgerline.plans.search import ticket_term_index
+from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import SCHEMAS, Tables
 from ledgerline.streaming import jobs as streaming
 
@@ -53,6 +54,48 @@ def test_quarantine_and_repair_rerun_without_effect_and_take_only_new_batches(sp
     assert [len(t) for t in tables()] == [4, 1]
 
 
+def test_a_batch_in_several_files_loses_no_row(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    add_file(spark, folder, "order_intake", [order(0, "1", amount="12.00"), order(0, "2"), order(0, "2")])
+    files = [[order(0, "1", amount="10.00"), order(0, "2"), order(0, "3", name=None)],  # order 1 now has two versions in one batch
+             [order(1, "1", amount="7.00"), order(0, "4"), order(0, "x")]]
+    store, seen = intake._store(spark, folder), 3
+    for rows in [[], *files, []]:
+        if rows:
+            add_file(spark, folder, "order_intake", rows)
+        seen += len(rows)
+        feed = Tables(spark, folder).order_intake
+        checked = intake.order_intake_quarantine_job(spark, folder)
+        assert rows_of(checked) == rows_of(intake.quarantine(feed).select(checked.columns)) and checked.count() == seen
+        stream = streaming.order_upsert_stream(spark, folder)
+        batch = intake.order_intake_upsert_job(spark, folder)
+        assert rows_of(stream) == rows_of(batch.select(stream.columns))
+    assert {(r.order_id, str(r.total_amount)) for r in stream.collect()} == {(1, "7.00"), (2, "10.00"), (4, "10.00")}
+    assert intake.order_intake_repair_replay_job(spark, folder).filter("recovered").count() == 1
+    assert store.read_appended("orders").count() == seen - 1 and store.read("order_errors").count() == 1
+
+
+def test_a_file_written_again_with_more_rows_adds_only_these(spark):
+    folder, rows = tempfile.mkdtemp(prefix="feed-"), [order(0, "1"), order(0, "1"), order(0, None)]
+    for more in ([], [order(0, "1"), order(1, "5")]):
+        staging = tempfile.mkdtemp(prefix="landing-")
+        spark.createDataFrame(rows + more, SCHEMAS["order_intake"]).coalesce(1).write.parquet(f"{staging}/x")
+        shutil.copy(glob.glob(f"{staging}/x/*.parquet")[0], f"{folder}/order_intake.parquet")
+        assert intake.order_intake_quarantine_job(spark, folder).count() == 3 + len(more)
+        assert intake.order_intake_quarantine_job(spark, folder).count() == 3 + len(more)
+
+
+def test_one_order_rewrites_one_bucket(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    add_file(spark, folder, "order_intake", [order(0, str(i)) for i in range(300)])
+    streaming.order_upsert_stream(spark, folder)
+    add_file(spark, folder, "order_intake", [order(1, "7", amount="9.00")])
+    assert streaming.order_upsert_stream(spark, folder).filter("total_amount = 9").count() == 1
+    store = TableStore(spark, f"streams/{streaming._stream_name('keyed_orders', folder)}")
+    written = [len(glob.glob(f"{p.removeprefix('file:')}/bucket=*")) for p in store.parts("orders")]
+    assert written[0] > 30 and written[1] == 1
+
+
 def test_upsert_logs_invalid_and_duplicate_rows_and_gives_the_table_after_each_batch(spark):
     folder = tempfile.mkdtemp(prefix="feed-")
     add_file(spark, folder, "order_intake", [order(0, "1"), order(0, "x"), order(0, "2"), order(0, "2", amount="5"),
