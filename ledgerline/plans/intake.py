@@ -337,6 +337,42 @@ def order_intake_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.write(upsert_state(applied.withColumn("batch_id", F.col("batch_id").cast("bigint"))), "orders_keyed")
 
 
+def batch_report(checked: DataFrame, valid: DataFrame) -> DataFrame:
+    """One row per batch that accounts for all its rows and for what they did to the orders table.
+
+    ``checked`` is every feed row, ``valid`` the typed rows that may apply, with a ``recovered`` flag."""
+    values = F.struct(*TYPED_COLUMNS)
+    keys = valid.groupBy("batch_id", "order_id").agg(
+        F.count("*").alias("n"), F.count_if("recovered").alias("recovered"), (~F.min(values).eqNullSafe(F.max(values))).alias("conflict"))
+    first = F.min(F.when(~F.col("conflict"), F.col("batch_id"))).over(Window.partitionBy("order_id"))
+    applied = ~F.col("conflict")
+    total = lambda count, where: F.sum(F.when(where, F.col(count)).otherwise(0))
+    outcome = keys.withColumn("first", first).groupBy("batch_id").agg(
+        F.sum("n").alias("valid"), total("n", ~applied).alias("duplicate_rows"), total("n", applied).alias("applied_rows"),
+        total("recovered", applied).alias("recovered_rows"), F.count_if(applied & (F.col("first") == F.col("batch_id"))).alias("inserted_orders"),
+        F.count_if(applied & (F.col("first") < F.col("batch_id"))).alias("updated_orders"))
+    batches = checked.groupBy("batch_id").agg(F.count("*").alias("received_rows")).join(outcome, "batch_id", "left").fillna(0)
+    # A running sum over batches, of which there is one row each.
+    return batches.select("batch_id", "received_rows", (F.col("received_rows") - F.col("valid")).alias("rejected_rows"), "duplicate_rows", "applied_rows",
+                          "recovered_rows", "inserted_orders", "updated_orders",
+                          F.sum("inserted_orders").over(Window.orderBy("batch_id")).alias("total_orders"))
+
+
+def order_intake_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole intake: validate, repair, merge into the orders table, log what is left out, and report every batch.
+
+    All tables follow from the feed, so a rerun changes none."""
+    store = TableStore(spark, f"order_intake_refresh/{source_key(source_dir)}")
+    checked = store.write(quarantine(Tables(spark, source_dir).order_intake), "checked")
+    repaired = store.write(repair(checked.filter(~F.col("accepted"))), "repaired")
+    typed = lambda rows, recovered: rows.select("batch_id", *TYPED_COLUMNS, F.lit(recovered).alias("recovered"))
+    valid = typed(checked.filter("accepted"), False).unionByName(typed(repaired.filter("recovered"), True))
+    applicable, duplicates = batch_candidates(valid.withColumn("accepted", F.lit(True)))
+    store.write(upsert_state(applicable), "orders")
+    store.write(upsert_errors(repaired.withColumnRenamed("recovered", "accepted"), duplicates), "order_errors")
+    return store.write(batch_report(checked, valid), "batch_report")
+
+
 def order_update_logged_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recompute total_amount as a 10 percent surcharge divided over the units ordered and back,
     a new value that fails on orders with zero quantity; failing rows keep their old value.

@@ -9,7 +9,7 @@ from urllib.parse import quote
 
 from ledgerline.plans import classification, intake, reports
 from ledgerline.plans.search import ticket_term_index
-from ledgerline.sources.store import TableStore
+from ledgerline.sources.store import TableStore, source_key
 from ledgerline.sources.tables import SCHEMAS, Tables
 from ledgerline.streaming import jobs as streaming
 
@@ -75,6 +75,20 @@ def test_a_batch_in_several_files_loses_no_row(spark):
     assert store.read_appended("orders").count() == seen - 1 and store.read("order_errors").count() == 1
 
 
+def test_refresh_accounts_for_every_row(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    add_file(spark, folder, "order_intake", [order(2, "1", amount="9"), order(0, "1"), order(0, "1"), order(0, "2"), order(0, "2", name=None), order(0, "x")])
+    add_file(spark, folder, "order_intake", [order(2, "2", name=None), order(2, "2", name="UNKNOWN"), order(2, "4"), order(3, None)])
+    want = [(0, 5, 1, 2, 2, 0, 1, 0, 1), (2, 4, 0, 0, 4, 1, 2, 1, 3), (3, 1, 1, 0, 0, 0, 0, 0, 3)]
+    for _ in range(2):
+        assert sorted(map(tuple, intake.order_intake_refresh_job(spark, folder).collect())) == want
+    report = intake.order_intake_refresh_job(spark, sf_small)
+    off = report.filter("received_rows <> applied_rows + duplicate_rows + rejected_rows").count()
+    store = TableStore(spark, f"order_intake_refresh/{source_key(sf_small)}")
+    assert off == 0 and report.agg({"total_orders": "max"}).first()[0] == store.read("orders").count()
+    assert report.agg({"updated_orders": "sum"}).first()[0] > 0
+
+
 def test_a_file_written_again_with_more_rows_adds_only_these(spark):
     folder, rows = tempfile.mkdtemp(prefix="feed-"), [order(0, "1"), order(0, "1"), order(0, None)]
     for more in ([], [order(0, "1"), order(1, "5")]):
