@@ -119,12 +119,15 @@ class TableStore:
         values = {f.name: F.col(f.name) if f.name in df.columns else (defaults or {}).get(f.name, F.lit(None)) for f in fields}
         return self.append(df.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in fields]), name, part)
 
-    def read_appended(self, name: str, schema: str | None = None) -> DataFrame:
+    def read_appended(self, name: str, schema: str | None = None, partitioned: bool = False) -> DataFrame:
+        """All appended rows; ``partitioned`` for parts written with ``partition_by``."""
         found = self.parts(name)
         if not found:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no committed part under {self.root}")
             return self.spark.createDataFrame([], schema)
+        if partitioned:
+            return self.spark.read.option("basePath", self.path(name)).parquet(*found).drop(PART_PREFIX.removesuffix("="))
         return self.spark.read.parquet(*found)
 
     def replace_buckets(self, rows: DataFrame, name: str, buckets: Collection[int], part: str) -> None:
@@ -133,7 +136,7 @@ class TableStore:
         ``part`` names must sort in the order of the changes. Every bucket also gets a row of nulls, so
         that one without rows left still hides its older ones."""
         marks = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
-        self.append(rows.unionByName(marks, allowMissingColumns=True).repartition(len(buckets), "bucket"), name, part, ["bucket"])
+        self.append(rows.unionByName(marks, allowMissingColumns=True).repartition("bucket"), name, part, ["bucket"])
 
     def read_buckets(self, name: str, schema: str, key: str, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows of a keyed table, or of some of its buckets only."""
