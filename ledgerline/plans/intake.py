@@ -163,7 +163,7 @@ VERSIONS_DDL = ("batch_id bigint, order_id bigint, customer_name string, order_d
                 "quantity bigint, status string")
 ORDERS_DDL = ("order_id bigint, customer_name string, order_date date, quantity bigint, total_amount decimal(10,2), "
               "status string, first_batch_id bigint, last_batch_id bigint")
-ORDER_BUCKETS = 64
+ORDER_BUCKETS = 32  # of a stored table; its number must stay as it is
 
 
 def apply_to_buckets(store: TableStore, accepted: DataFrame, part: str) -> None:

@@ -107,7 +107,7 @@ def test_one_order_rewrites_one_bucket(spark):
     assert streaming.order_upsert_stream(spark, folder).filter("total_amount = 9").count() == 1
     store = TableStore(spark, f"streams/{streaming._stream_name('keyed_orders', folder)}")
     written = [len(glob.glob(f"{p.removeprefix('file:')}/bucket=*")) for p in store.parts("orders")]
-    assert written[0] > 30 and written[1] == 1
+    assert written[0] > 20 and written[1] == 1
 
 
 def test_upsert_logs_invalid_and_duplicate_rows_and_gives_the_table_after_each_batch(spark):
