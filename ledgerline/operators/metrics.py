@@ -16,15 +16,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Table:
+    """A table with one row per primary key. With ``parent`` and ``items`` it is no table of its own but a
+    list of structs in each parent row; elements repeated identically within a list count once."""
     name: str
     primary_key: tuple[str, ...] = ()
     description: str = ""
+    parent: str | None = None
+    items: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,6 +77,26 @@ class MetricModel:
     def __post_init__(self):
         self._dims = {d.name: d for d in self.dimensions}
         self._mets = {m.name: m for m in self.metrics}
+        self._tables = {t.name: t for t in self.tables}
+
+    @staticmethod
+    def from_yaml(text: str) -> "MetricModel":
+        """A model from its YAML definition, whose lists and keys are named as the classes here.
+
+        A relationship's keys are [child column, parent column] pairs. Unknown keys, and tables that
+        nothing defines, are errors."""
+        import yaml
+
+        given = yaml.safe_load(text)
+        tupled = lambda value: tuple(map(tupled, value)) if isinstance(value, list) else value
+        kinds = {"tables": Table, "relationships": Relationship, "dimensions": Dimension, "metrics": Metric}
+        parts = {kind: [cls(**{k: tupled(v) for k, v in item.items()}) for item in given.pop(kind, None) or []] for kind, cls in kinds.items()}
+        model = MetricModel(**given, **parts)
+        used = {x.table for x in (*model.dimensions, *model.metrics)} | {t.parent for t in model.tables if t.parent}
+        used |= {name for r in model.relationships for name in (r.child, r.parent)}
+        if unknown := sorted(used - set(model._tables)):
+            raise ValueError(f"model {model.name}: undefined tables {unknown}")
+        return model
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The model's definitions as a table: kind, name, table, expression, description."""
@@ -91,7 +116,8 @@ class MetricModel:
             node, path = frontier.pop(0)
             if node == target:
                 return path
-            for r in self.relationships:
+            inside = [Relationship(t.name, t.parent, ()) for t in self.tables if t.parent]
+            for r in (*self.relationships, *inside):
                 if r.child == node and r.parent not in seen:
                     seen.add(r.parent)
                     frontier.append((r.parent, path + [r]))
@@ -108,16 +134,27 @@ class BoundModel:
 
     def _base(self, table: str, dim_tables: set[str]) -> DataFrame:
         """The table joined to every parent it needs, each column prefixed by its table name."""
+        tables = self.model._tables
+
         def prefixed(name: str) -> DataFrame:
+            own = tables[name]
+            if own.parent:  # the rows of a list carry their parent's columns, so they need no join
+                held = prefixed(own.parent)
+                rows = held.select("*", F.explode(F.array_distinct(f"{own.parent}__{own.items}")).alias("_item"))
+                fields = rows.schema["_item"].dataType.names
+                return rows.select(*held.columns, *[F.col(f"_item.{c}").alias(f"{name}__{c}") for c in fields])
             df = self.frames[name]
             return df.select(*[F.col(c).alias(f"{name}__{c}") for c in df.columns])
 
-        base = prefixed(table)
+        base, home = prefixed(table), table
         joined = {table}
-        for target in sorted(dim_tables - {table}):
-            path = self.model._parent_path(table, target)
+        while tables[table].parent:
+            table = tables[table].parent
+            joined.add(table)
+        for target in sorted(dim_tables - joined):
+            path = self.model._parent_path(home, target)
             if path is None:
-                raise UnreachableDimension(f"table {target} is not reachable many-to-one from {table}")
+                raise UnreachableDimension(f"table {target} is not reachable many-to-one from {home}")
             for r in path:
                 if r.parent in joined:
                     continue
@@ -185,3 +222,36 @@ class BoundModel:
                 c = c.cast(x.cast)
             cols.append(c.alias(x.name))
         return out.select(*cols)
+
+
+@dataclass(frozen=True)
+class MetricRequest:
+    """Metrics by up to two dimensions; ``where`` is SQL over ``table.column`` names, applied before aggregation."""
+    dimensions: Sequence[str]
+    metrics: Sequence[str]
+    where: str | None = None
+
+
+def answered(model: BoundModel, requests: Sequence[MetricRequest]) -> tuple[DataFrame, DataFrame]:
+    """(answers, refusals) to several requests, numbered from 1.
+
+    Answers are one long table: request_id, dimension_1, dimension_2, metric, value. A request that
+    names something unknown or a dimension that its metrics can't be grouped by is refused with the
+    reason and stops no other."""
+    spark = next(iter(model.frames.values())).sparkSession
+    answers, refused = [], []
+    for number, request in enumerate(requests, 1):
+        filtered = [t.name for t in model.model.tables if re.search(rf"\b{re.escape(t.name)}\.", request.where or "")]
+        unknown = sorted({*request.dimensions} - set(model.model._dims) | {*request.metrics} - set(model.model._mets))
+        try:
+            if unknown or len(request.dimensions) > 2 or not request.metrics:
+                raise ValueError(f"unknown: {unknown}" if unknown else "a request has one metric or more and at most two dimensions")
+            found = model.query(request.dimensions, request.metrics, request.where, filtered)
+        except (ValueError, AnalysisException) as reason:
+            refused.append((number, str(reason).splitlines()[0]))
+            continue
+        names = [F.col(d).cast("string") for d in request.dimensions] + [F.lit(None).cast("string")] * (2 - len(request.dimensions))
+        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in request.metrics])
+        answers.append(found.select(F.lit(number).alias("request_id"), names[0].alias("dimension_1"), names[1].alias("dimension_2"), F.inline(values)))
+    empty = spark.createDataFrame([], "request_id int, dimension_1 string, dimension_2 string, metric string, value double")
+    return reduce(DataFrame.unionByName, answers, empty), spark.createDataFrame(refused, "request_id int, reason string")

@@ -8,9 +8,12 @@ shipments and notes never multiply each other and nothing is shuffled before the
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.metrics import BoundModel, MetricModel, MetricRequest, answered
 from ledgerline.operators.search import SearchRequest, filtered_search
 from ledgerline.sources.store import TableStore, source_key
 from ledgerline.sources.tables import Tables
@@ -101,6 +104,21 @@ def region_metrics(orders: DataFrame) -> DataFrame:
         F.when(F.sum("costs") > 0, F.sum("cost")).cast("decimal(20,2)").alias("total_shipping_cost"))
 
 
+SALES_MODEL = Path(__file__).parent / "models" / "sales_orders.yaml"
+METRIC_REQUESTS = (
+    MetricRequest(("warehouse",), ("on_time_count", "total_fulfillments")),
+    MetricRequest(("carrier",), ("avg_shipping_cost", "avg_days_to_ship")),
+    MetricRequest(("category", "channel"), ("total_revenue",)),
+    MetricRequest(("priority",), ("total_orders", "total_revenue", "total_shipping_cost"), "orders.region = 'West'"),
+    MetricRequest(("warehouse",), ("total_revenue",)),  # refused: lines have no warehouse
+)
+
+
+def sales_model(orders: DataFrame) -> BoundModel:
+    """The governed metrics of the sales orders, with those of their lines and shipments."""
+    return MetricModel.from_yaml(SALES_MODEL.read_text()).bind({"orders": orders})
+
+
 def order_notes(orders: DataFrame) -> DataFrame:
     """One searchable row per order note: its order's attributes and all of them as one labelled text."""
     notes = orders.select("order_id", "customer_name", "region", "status", "priority",
@@ -141,3 +159,13 @@ def supply_chain_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store.write(order_notes(orders), "order_notes")
     store.write(fulfillment_scorecard(orders), "fulfillment_scorecard")
     return store.write(region_metrics(orders), "region_metrics")
+
+
+def metric_model_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answer the standing metric requests; store the model's definitions, the answers and the refused requests."""
+    model = sales_model(Tables(spark, source_dir).sales_orders)
+    store = TableStore(spark, f"sales/{source_key(source_dir)}")
+    store.write(model.model.describe(spark), "metric_definitions")
+    answers, refused = answered(model, METRIC_REQUESTS)
+    store.write(refused, "refused_requests")
+    return store.write(answers, "metric_answers")

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.metrics import Dimension, Metric, MetricModel, Relationship, Table
+from ledgerline.operators.metrics import Dimension, Metric, MetricModel, MetricRequest, Relationship, Table, answered
 from ledgerline.operators.relational import broadcast_if_small, union_all
+from ledgerline.plans.sales import sales_model
 from ledgerline.sources.tables import Tables
 
 
@@ -40,7 +41,7 @@ def supply_chain_model() -> MetricModel:
             Dimension("category", "part", "split(part.p_type, ' ')[0]"), Dimension("brand", "part", "part.p_brand"),
             Dimension("return_flag", "lineitem", "lineitem.l_returnflag"),
             Dimension("line_status", "lineitem", "lineitem.l_linestatus"),
-            Dimension("warehouse", "lineitem", "lineitem.l_suppkey"),  # lines ship from their supplier's stock
+            Dimension("supplier", "lineitem", "lineitem.l_suppkey"),
             Dimension("ship_month", "lineitem", "trunc(to_date(lineitem.l_shipdate), 'month')"),
         ],
         metrics=[
@@ -116,7 +117,7 @@ QUESTIONS = (
     ("backorders", (), "distinct_orders", "orders.o_orderstatus IN ('O', 'P')"),
     ("revenue_by_segment", ("segment",), "revenue", None),
 )
-TOP_CUSTOMERS = TOP_WAREHOUSES = 5
+TOP_CUSTOMERS = TOP_SUPPLIERS = 5
 
 
 def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame,
@@ -124,7 +125,7 @@ def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: Dat
     """The standing analyst questions answered through the supply-chain metric model, as one long
     table: question, answer key (the dimension values), metric, value. Category is the part
     type's first word, channel the order priority, a backorder an order still open or partly
-    shipped; the top five customers by revenue and the five warehouses with the highest on-time
+    shipped; the top five customers by revenue and the five suppliers with the highest on-time
     share (ties: fewest days to ship) close the list."""
     model = supply_chain_model().bind({"orders": orders, "lineitem": lineitem, "customer": customer,
                                        "nation": nation, "region": region, "part": part})
@@ -139,14 +140,24 @@ def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: Dat
            .select(F.lit("top_5_customers").alias("question"), F.col("customer").alias("answer_key"),
                    F.lit("revenue").alias("metric"), F.col("revenue").cast("double").alias("value")))
     measures = ["on_time_share", "avg_days_to_ship"]
-    warehouses = (model.query(["warehouse"], measures)
-                  .orderBy(F.col("on_time_share").desc_nulls_last(), F.col("avg_days_to_ship").asc_nulls_last(), "warehouse")
-                  .limit(TOP_WAREHOUSES)
-                  .select(F.col("warehouse").cast("string").alias("answer_key"),
+    suppliers = (model.query(["supplier"], measures)
+                  .orderBy(F.col("on_time_share").desc_nulls_last(), F.col("avg_days_to_ship").asc_nulls_last(), "supplier")
+                  .limit(TOP_SUPPLIERS)
+                  .select(F.col("supplier").cast("string").alias("answer_key"),
                           F.explode(F.create_map(*[x for m in measures for x in (F.lit(m), F.col(m).cast("double"))]))
                           .alias("metric", "value"))
-                  .select(F.lit("best_warehouses").alias("question"), "answer_key", "metric", "value"))
-    return union_all(parts + [top, warehouses])
+                  .select(F.lit("best_suppliers").alias("question"), "answer_key", "metric", "value"))
+    return union_all(parts + [top, suppliers])
+
+
+def shipping_answers(sales_orders: DataFrame) -> DataFrame:
+    """The questions about carriers and warehouses, from the shipments of the sales orders: every carrier's and
+    warehouse's on-time share, days to ship and shipping cost."""
+    measures = ("on_time_share", "avg_days_to_ship", "avg_shipping_cost", "total_fulfillments")
+    questions = ("carrier_comparison", "warehouse_comparison")
+    answers, _ = answered(sales_model(sales_orders), [MetricRequest((by,), measures) for by in ("carrier", "warehouse")])
+    return answers.select(F.element_at(F.array(*map(F.lit, questions)), F.col("request_id")).alias("question"),
+                          F.col("dimension_1").alias("answer_key"), "metric", "value")
 
 
 def net_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,4 +172,4 @@ def supply_chain_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supply_chain_questions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    return supply_chain_questions(t.orders, t.lineitem, t.customer, t.nation, t.region, t.part)
+    return supply_chain_questions(t.orders, t.lineitem, t.customer, t.nation, t.region, t.part).unionByName(shipping_answers(t.sales_orders))

@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.metrics import UnreachableDimension
+from ledgerline.operators.metrics import MetricModel, MetricRequest, UnreachableDimension, answered
 from ledgerline.operators.search import bm25_topk
 from ledgerline.plans import erp_analytics as A
 from ledgerline.plans import plant as P
+from ledgerline.plans import sales
 from ledgerline.plans import supply_chain as S
 from ledgerline.sources.tables import Tables
 
@@ -102,13 +103,57 @@ def test_supply_chain_questions_count_backorders_once_per_order(spark, sf_small)
     assert out.filter("question = 'top_5_customers'").count() == 5
 
 
-def test_best_warehouses_ship_most_on_time(spark, sf_small):
+def test_best_suppliers_ship_most_on_time(spark, sf_small):
     t = Tables(spark, sf_small)
     out = S.supply_chain_questions(t.orders, t.lineitem, t.customer, t.nation, t.region, t.part)
-    found = {r.answer_key: r.value for r in out.filter("question = 'best_warehouses' AND metric = 'on_time_share'").collect()}
+    found = {r.answer_key: r.value for r in out.filter("question = 'best_suppliers' AND metric = 'on_time_share'").collect()}
     days = F.datediff(F.to_date("l_shipdate"), F.to_date("o_orderdate"))
     shares = {str(r.l_suppkey): r.share for r in t.lineitem.join(t.orders, F.expr("l_orderkey = o_orderkey")).groupBy("l_suppkey")
               .agg(F.avg((days <= S.ON_TIME_DAYS).cast("double")).alias("share")).collect()}
     assert len(found) == min(5, len(shares))
     assert sorted(found.values()) == sorted(sorted(shares.values())[-5:])
     assert all(abs(shares[k] - v) < 1e-9 for k, v in found.items())
+
+
+def test_model_over_lists_counts_each_table_at_its_own_grain(spark, sf_mid):
+    orders = Tables(spark, sf_mid).sales_orders
+    wanted = sales.region_metrics(orders)
+    found = sales.sales_model(orders).query(["region"], wanted.columns[1:])
+    row = lambda r: [round(float(v), 6) if v is not None and not isinstance(v, str) else v for v in r]
+    assert sorted(map(repr, map(row, found.collect()))) == sorted(map(repr, map(row, wanted.collect())))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2  # only the results of the three tables are joined
+
+
+def test_refused_requests_stop_no_other(spark, sf_small):
+    model = sales.sales_model(Tables(spark, sf_small).sales_orders)
+    requests = [MetricRequest(("warehouse",), ("total_revenue",)), MetricRequest((), ("total_orders",)), MetricRequest(("planet",), ("total_orders",)),
+                MetricRequest((), ("total_orders",), "orders.nothing = 1"), MetricRequest(("carrier",), ())]
+    answers, refused = answered(model, requests)
+    assert [(r.request_id, r.dimension_1, r.metric) for r in answers.collect()] == [(2, None, "total_orders")]
+    reasons = {r.request_id: r.reason for r in refused.collect()}
+    assert sorted(reasons) == [1, 3, 4, 5] and "shipments" in reasons[1] and "planet" in reasons[3]
+
+
+def test_yaml_models_may_join_tables_and_reject_unknown_ones(spark):
+    text = """
+name: small
+tables: [{name: sale}, {name: shop, primary_key: [id]}, {name: item, parent: sale, items: items}]
+relationships: [{child: sale, parent: shop, keys: [[shop_id, id]]}]
+dimensions: [{name: city, table: shop, expr: shop.city}]
+metrics: [{name: sold, table: item, expr: sum(item.n)}, {name: sales, table: sale, expr: count(1), fill: 0}]
+"""
+    sales_rows = spark.createDataFrame([(1, [(1,), (2,), (2,)]), (1, []), (2, [(5,)])], "shop_id int, items array<struct<n: int>>")
+    shops = spark.createDataFrame([(1, "Ulm"), (2, "Bonn"), (3, "Trier")], "id int, city string")
+    found = MetricModel.from_yaml(text).bind({"sale": sales_rows, "shop": shops}).query(["city"], ["sold", "sales"])
+    assert sorted(map(tuple, found.collect())) == [("Bonn", 5, 1), ("Ulm", 3, 2)]
+    with pytest.raises(ValueError, match="undefined tables"):
+        MetricModel.from_yaml(text.replace("table: shop", "table: shops"))
+
+
+def test_carriers_and_warehouses_are_compared(spark, sf_small):
+    out = S.supply_chain_questions_job(spark, sf_small).filter("question LIKE '%comparison'")
+    assert {r.question for r in out.collect()} == {"carrier_comparison", "warehouse_comparison"}
+    card = {r.value: r.avg_days_to_ship for r in sales.fulfillment_scorecard(Tables(spark, sf_small).sales_orders).filter("dimension = 'carrier'").collect()}
+    got = {r.answer_key: r.value for r in out.filter("question = 'carrier_comparison' AND metric = 'avg_days_to_ship'").collect()}
+    assert got == card and len(card) > 2
