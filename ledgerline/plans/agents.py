@@ -11,7 +11,8 @@ question; efficiency and tool selection come from the tool lists and are banded
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -103,6 +104,54 @@ def evaluate_traces(traces: DataFrame, metric: Metric = tool_overlap) -> DataFra
     return distinct.select("trace_id", "run_name", "question_id", "attempt", score(trace, "ground_truth").alias("score"))
 
 
+def tool_match(traces: DataFrame) -> Column:
+    """``tool_overlap`` as a column; null without a ground truth."""
+    none = F.array().cast("array<string>")
+    expected, called = (F.array_distinct(F.coalesce(c, none)) for c in (traces["ground_truth"]["expected_tools"], traces["tool_calls"]))
+    both = F.size(expected) + F.size(called)
+    return F.when(traces["ground_truth"].isNotNull(), F.when(both == 0, 1.0).otherwise(2 * F.size(F.array_intersect(expected, called)) / both))
+
+
+@dataclass(frozen=True)
+class RunMetric:
+    """A number for each trace, null where it has none, and whether more of it is better."""
+    value: Callable[[DataFrame], Column]
+    more_is_better: bool = True
+
+
+RUN_METRICS = {
+    "tool_match": RunMetric(tool_match),
+    "success": RunMetric(lambda traces: F.coalesce((traces["status"] == "success").cast("double"), F.lit(0.0))),
+    "duration_ms": RunMetric(lambda traces: traces["duration_ms"].cast("double"), more_is_better=False),
+}
+
+
+def trace_metrics(traces: DataFrame, metrics: Mapping[str, RunMetric]) -> DataFrame:
+    """One row per distinct trace and metric: trace_id, run_name, question_id, attempt, metric, value."""
+    traces = traces.distinct()
+    values = F.array(*[F.struct(F.lit(name).alias("metric"), m.value(traces).alias("value")) for name, m in metrics.items()])
+    return traces.select("trace_id", "run_name", "question_id", "attempt", F.inline(values))
+
+
+def runs_against_baseline(scores: DataFrame, metrics: Mapping[str, RunMetric], baseline: str, z: float = 1.96) -> DataFrame:
+    """Whether each other run beats the baseline beyond chance, per metric.
+
+    A question counts once in a run, by the mean over its attempts. Runs are compared on the questions
+    that have a value in both; low and high bound the mean difference with 95 percent confidence."""
+    means = scores.groupBy("run_name", "metric", "question_id").agg(F.avg("value").alias("value"))
+    old = means.filter(F.col("run_name") == baseline).select("metric", "question_id", F.col("value").alias("old"))
+    pairs = means.filter(F.col("run_name") != baseline).join(old, ["metric", "question_id"], "left").withColumn("change", F.col("value") - F.col("old"))
+    in_both, n = F.col("change").isNotNull(), F.count("change")
+    found = pairs.groupBy("run_name", "metric").agg(
+        n.alias("questions"), F.avg(F.when(in_both, F.col("old"))).alias("baseline_mean"), F.avg(F.when(in_both, F.col("value"))).alias("candidate_mean"),
+        F.avg("change").alias("difference"), F.when(n > 1, z * F.stddev_samp("change") / F.sqrt(n)).alias("_margin"))
+    low, high = F.col("difference") - F.col("_margin"), F.col("difference") + F.col("_margin")
+    falling = F.col("metric").isin([name for name, m in metrics.items() if not m.more_is_better])
+    verdict = F.when(low > 0, F.when(falling, "worse").otherwise("better")).when(high < 0, F.when(falling, "better").otherwise("worse")).otherwise("unclear")
+    return found.select("run_name", "metric", "questions", "baseline_mean", "candidate_mean", "difference", low.alias("low"), high.alias("high"),
+                        verdict.alias("verdict"))
+
+
 def store_evaluation(store: TableStore, scores: DataFrame) -> DataFrame:
     """Store row scores and each run's mean, replacing those of the runs evaluated; returns rows with their run's mean.
 
@@ -148,3 +197,11 @@ def compare_eval_runs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def supplied_metric_evaluation_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, f"agent_evaluation/{source_key(source_dir)}")
     return store_evaluation(store, evaluate_traces(Tables(spark, source_dir).agent_traces, tool_overlap))
+
+
+def agent_evaluation_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every recorded run, store the scores of traces and runs, and compare each run with the baseline."""
+    store = TableStore(spark, f"agent_evaluation/{source_key(source_dir)}")
+    scores = store.write(trace_metrics(Tables(spark, source_dir).agent_traces, RUN_METRICS), "trace_metrics")
+    store.write(scores.groupBy("run_name", "metric").agg(F.count("value").alias("traces"), F.avg("value").alias("mean")), "run_metrics")
+    return store.write(runs_against_baseline(scores, RUN_METRICS, "baseline"), "run_comparison")

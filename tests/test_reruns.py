@@ -7,7 +7,7 @@ import shutil
 import tempfile
 from urllib.parse import quote
 
-from ledgerline.plans import classification, intake, reports
+from ledgerline.plans import classification, intake, reports, telemetry
 from ledgerline.plans.search import ticket_term_index
 from ledgerline.sources.store import TableStore, source_key
 from ledgerline.sources.tables import SCHEMAS, Tables
@@ -181,3 +181,16 @@ def test_a_stream_into_an_empty_lake_starts_from_the_first_row(spark):
             assert streaming.index_refresh_stream(spark, folder).count() == 1
     finally:
         spark.conf.unset("ledgerline.lake.dir")
+
+
+def test_a_rerun_raises_no_alert_twice(spark):
+    folder = tempfile.mkdtemp(prefix="events-")
+    event = lambda n, value: (n, telemetry.AS_OF, 7, "error", value, None)
+    add_file(spark, folder, "events", [event(n, 1.0) for n in range(9)] + [event(10, 50.0), event(10, 50.0)])
+    raised = lambda: sorted(r["credits"] for r in TableStore(spark, f"telemetry/{source_key(folder)}").read_appended("cost_alerts").collect())
+    for _ in range(2):
+        report = streaming.log_monitoring_refresh_job(spark, folder)
+        assert raised() == [50.0, 50.0] and [tuple(r)[1:] for r in report.collect()] == [(11, 11, 11, 1, 1.0, 2)]
+    add_file(spark, folder, "events", [event(11, 60.0), event(12, 0.5)])
+    telemetry.cost_spikes_job(spark, folder)
+    assert raised() == [50.0, 50.0, 60.0]
