@@ -26,7 +26,8 @@ MARKED = ("article", "main")
 WORDS = "words"
 LEAST = 0.01  # of any weight, up for words and down for tags
 
-UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<(head|script|style|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head needs no end tag and may itself be left out, so its title is taken out alone; nothing else in it has text.
+UNREAD = re.compile(r"<!--.*?(?:-->|\Z)|<title\b[^>]*>(?:(?!</title|</head|<body|<script|<style|<meta|<link).)*(?:</title\s*>)?|<(script|style|noscript|template|textarea|select|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^<>]*(?:>|\Z)""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -48,6 +49,8 @@ SKIPPED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "ba
                  "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "comment-list", "cookie-banner", "cookie-bar", "cookie-consent", "cookie-notice",
                  "main-nav", "nav-menu", "newsletter-signup", "related-articles", "related-posts", "search-form", "share-buttons", "site-footer",
                  "site-nav", "social-links", "social-share"}
+SKIPPED_KINDS = re.compile(r"(?:ads?|adverts?|comments?|cookies?|newsletter|promo|sidebar)-.+|"
+                           r"(?:site|page|global|top|bottom)-(?:header|footer|nav|navigation|menu|sidebar|banner)")
 
 Part = tuple[str, str]  # a tag's name and "", or WORDS and the text
 
@@ -57,7 +60,7 @@ def is_skipped(name: str, attributes: str, in_marked: bool) -> bool:
         return False
     if name in SKIPPED:
         return not (name == "header" and in_marked)  # an article's own header holds its title
-    return any(word in SKIPPED_NAMES for m in NAMED.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split())
+    return any(word in SKIPPED_NAMES or SKIPPED_KINDS.fullmatch(word) for m in NAMED.finditer(attributes) for word in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split())
 
 
 def ends_of(tags: list[re.Match]) -> tuple[dict[int, int], list[bool]]:
