@@ -160,13 +160,15 @@ def opportunity_enriched(opportunities: DataFrame, accounts: DataFrame) -> DataF
 
 def customer_360(master: DataFrame, lines: DataFrame, opps: DataFrame) -> DataFrame:
     """ERP order history and CRM deals per customer master row, aggregated before joining."""
-    erp = lines.groupBy("customer_number").agg(
-        F.count_distinct("order_number").alias("total_erp_orders"),
-        F.sum("line_total").alias("total_erp_order_value"),
-        F.min("order_date").alias("erp_first_order"),
-        F.max("order_date").alias("erp_last_order"),
-        F.count_distinct("material_number").alias("unique_materials"),
-    )
+    # Counted over orders and over materials already made distinct, so no line is copied before a shuffle.
+    per_order = lines.groupBy("customer_number", "order_number").agg(
+        F.sum("line_total").alias("value"), F.min("order_date").alias("first"), F.max("order_date").alias("last"))
+    orders = per_order.groupBy("customer_number").agg(
+        F.count("order_number").alias("total_erp_orders"), F.sum("value").cast(per_order.schema["value"].dataType).alias("total_erp_order_value"),
+        F.min("first").alias("erp_first_order"), F.max("last").alias("erp_last_order"))
+    materials = lines.select("customer_number", "material_number").distinct().groupBy("customer_number").agg(
+        F.count("material_number").alias("unique_materials"))
+    erp = orders.join(materials, "customer_number", "left")
     won = F.col("stage_category") == "WON"
     open_ = F.col("stage_category").isin("LATE_STAGE", "EARLY_STAGE")
     crm = (opps.filter(F.col("erp_customer_number").isNotNull())

@@ -1,13 +1,15 @@
 """The label model on held-out tickets, and the evaluation functions on small worked examples."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import classification, deliveries, intake, plant
 from ledgerline.plans import evaluation as E
-from ledgerline.plans.classification import ALLOWED, LABEL_FIELDS, RuleModel
+from ledgerline.plans.classification import ALLOWED, LABEL_FIELDS, PandasModel, RuleModel
+from ledgerline.sources.store import TableStore, source_key
 from ledgerline.sources.tables import SCHEMAS, Tables
 from tests.conftest import data_root
 
@@ -116,3 +118,32 @@ def test_label_counts_and_error_summary(spark):
                                   (1, T0, "1", None, "2026-01-01", "1", "1", None), (1, T0, "1", "A", "2026-01-01", "1", "1", None)], SCHEMAS["order_intake"])
     rows = {(r.error_code, r.error_column): (r.rejected_rows, r.batches, r.example_value) for r in intake.error_summary(intake.quarantine(feed)).collect()}
     assert rows == {("CAST", "order_id"): (2, 2, "x"), ("NOT_NULL", "customer_name"): (1, 1, None)}
+
+
+def test_the_best_model_routes_every_ticket(spark, sf_mid):
+    tables = Tables(spark, sf_mid)
+    rows = E.ticket_routing_refresh_job(spark, sf_mid)
+    store = TableStore(spark, f"ticket_routing/{source_key(sf_mid)}")
+    examples = store.read("labelled_set").filter("expected IS NOT NULL").count()
+    models = {r.model: r for r in rows.groupBy("model", "model_score", "chosen").count().collect()}
+    assert len(models) == 3 and {r["count"] for r in models.values()} == {examples}
+    best = max(models.values(), key=lambda r: r.model_score)
+    assert best.chosen and sum(r.chosen for r in models.values()) == 1 and best.model_score > 0.6
+    assert store.read("routed_tickets").count() == tables.support_tickets.select("ticket_id").distinct().count()
+    by_text = rows.join(tables.labelled_set.select("example_id", "ticket_text").distinct(), "example_id")
+    labels = F.struct(*[f"predicted_{f}" for f in LABEL_FIELDS])
+    assert by_text.groupBy("model", "ticket_text").agg(F.count_distinct(F.to_json(labels)).alias("n")).filter("n > 1").count() == 0
+
+
+def test_a_failing_model_keeps_its_rows_and_is_not_chosen(spark):
+    def broken(batch):
+        raise RuntimeError("model unavailable")
+
+    store = TableStore(spark, root=tempfile.mkdtemp(prefix="routing-"))
+    expected = "struct<division: string, issue_type: string, priority: string, customer_segment: string, sla_flag: boolean>"
+    examples = spark.createDataFrame([("e1", "tape failed", LABELS), ("e2", None, LABELS)], f"example_id string, ticket_text string, expected {expected}")
+    tickets = spark.createDataFrame([("a", T0, "C", None, "tape failed", None)], SCHEMAS["support_tickets"])
+    always = RuleModel("rules", priority_rules=[(".", "P1-Critical")])
+    rows = E.choose_and_route(store, examples, tickets, [PandasModel("a_broken", broken), always]).collect()
+    assert sorted((r.model, r.example_id, r.chosen) for r in rows) == [("a_broken", "e1", False), ("a_broken", "e2", False), ("rules", "e1", True), ("rules", "e2", True)]
+    assert store.read("failed_calls").filter("model = 'a_broken'").count() == 2 and store.read("routed_tickets").count() == 1
