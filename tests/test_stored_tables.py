@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents
+from ledgerline.plans import agents, evaluation
 
 JOBS = [
     agents.agent_evaluation_refresh_job,
+    evaluation.cascade_classification_job,
 ]
 
 
