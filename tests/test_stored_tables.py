@@ -11,6 +11,7 @@ from ledgerline.plans import agents, evaluation
 JOBS = [
     agents.agent_evaluation_refresh_job,
     evaluation.cascade_classification_job,
+    evaluation.critical_misses_job,
 ]
 
 
