@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents, evaluation
+from ledgerline.plans import agents, classification, evaluation
 
 JOBS = [
     agents.agent_evaluation_refresh_job,
     evaluation.cascade_classification_job,
     evaluation.critical_misses_job,
+    classification.classify_new_tickets_job,
 ]
 
 
