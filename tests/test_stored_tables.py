@@ -13,6 +13,7 @@ JOBS = [
     evaluation.cascade_classification_job,
     evaluation.critical_misses_job,
     classification.classify_new_tickets_job,
+    evaluation.compare_versions_job,
 ]
 
 
