@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents, classification, evaluation
+from ledgerline.plans import agents, classification, erp_crm, evaluation
 
 JOBS = [
     agents.agent_evaluation_refresh_job,
@@ -14,6 +14,7 @@ JOBS = [
     evaluation.critical_misses_job,
     classification.classify_new_tickets_job,
     evaluation.compare_versions_job,
+    erp_crm.customer_master_job,
 ]
 
 
