@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents, classification, erp_crm, evaluation
+from ledgerline.plans import agents, classification, erp_crm, evaluation, telemetry
 
 JOBS = [
     agents.agent_evaluation_refresh_job,
@@ -15,6 +15,7 @@ JOBS = [
     classification.classify_new_tickets_job,
     evaluation.compare_versions_job,
     erp_crm.customer_master_job,
+    telemetry.cost_spikes_job,
 ]
 
 
