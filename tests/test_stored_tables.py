@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents, classification, erp_crm, evaluation, telemetry
+from ledgerline.plans import agents, classification, erp_crm, evaluation, plant, telemetry
 
 JOBS = [
     agents.agent_evaluation_refresh_job,
@@ -16,6 +16,7 @@ JOBS = [
     evaluation.compare_versions_job,
     erp_crm.customer_master_job,
     telemetry.cost_spikes_job,
+    plant.downtime_regression_job,
 ]
 
 
