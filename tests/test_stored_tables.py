@@ -17,6 +17,7 @@ JOBS = [
     erp_crm.customer_master_job,
     telemetry.cost_spikes_job,
     plant.downtime_regression_job,
+    erp_crm.customer_360_job,
 ]
 
 
