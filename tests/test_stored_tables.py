@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents, classification, erp_crm, evaluation, plant, telemetry
+from ledgerline.plans import agents, bronze, classification, erp_crm, evaluation, plant, telemetry
 
 JOBS = [
     agents.agent_evaluation_refresh_job,
@@ -18,6 +18,7 @@ JOBS = [
     telemetry.cost_spikes_job,
     plant.downtime_regression_job,
     erp_crm.customer_360_job,
+    bronze.erp_crm_bronze_load_job,
 ]
 
 
