@@ -19,6 +19,7 @@ JOBS = [
     plant.downtime_regression_job,
     erp_crm.customer_360_job,
     bronze.erp_crm_bronze_load_job,
+    bronze.erp_crm_refresh_job,
 ]
 
 
