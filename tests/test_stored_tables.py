@@ -20,6 +20,7 @@ JOBS = [
     erp_crm.customer_360_job,
     bronze.erp_crm_bronze_load_job,
     bronze.erp_crm_refresh_job,
+    evaluation.evaluation_run_job,
 ]
 
 
