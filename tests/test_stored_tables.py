@@ -21,6 +21,7 @@ JOBS = [
     bronze.erp_crm_bronze_load_job,
     bronze.erp_crm_refresh_job,
     evaluation.evaluation_run_job,
+    evaluation.field_accuracy_job,
 ]
 
 
