@@ -22,6 +22,7 @@ JOBS = [
     bronze.erp_crm_refresh_job,
     evaluation.evaluation_run_job,
     evaluation.field_accuracy_job,
+    evaluation.labelled_examples_load_job,
 ]
 
 
