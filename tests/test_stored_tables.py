@@ -7,6 +7,7 @@ import pytest
 
 from ledgerline import session
 from ledgerline.plans import agents, bronze, classification, erp_crm, evaluation, plant, telemetry
+from ledgerline.streaming import jobs as streaming
 
 JOBS = [
     agents.agent_evaluation_refresh_job,
@@ -23,6 +24,7 @@ JOBS = [
     evaluation.evaluation_run_job,
     evaluation.field_accuracy_job,
     evaluation.labelled_examples_load_job,
+    streaming.log_ingest_stream_job,
 ]
 
 
