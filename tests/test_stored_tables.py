@@ -25,6 +25,7 @@ JOBS = [
     evaluation.field_accuracy_job,
     evaluation.labelled_examples_load_job,
     streaming.log_ingest_stream_job,
+    streaming.log_monitoring_refresh_job,
 ]
 
 
