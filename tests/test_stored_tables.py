@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents, bronze, classification, erp_crm, evaluation, plant, telemetry
+from ledgerline.plans import agents, bronze, classification, erp_crm, evaluation, plant, sales, telemetry
 from ledgerline.streaming import jobs as streaming
 
 JOBS = [
@@ -26,6 +26,7 @@ JOBS = [
     evaluation.labelled_examples_load_job,
     streaming.log_ingest_stream_job,
     streaming.log_monitoring_refresh_job,
+    sales.metric_model_requests_job,
 ]
 
 
