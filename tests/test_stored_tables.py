@@ -27,6 +27,7 @@ JOBS = [
     streaming.log_ingest_stream_job,
     streaming.log_monitoring_refresh_job,
     sales.metric_model_requests_job,
+    evaluation.model_scorecard_job,
 ]
 
 
