@@ -28,6 +28,7 @@ JOBS = [
     streaming.log_monitoring_refresh_job,
     sales.metric_model_requests_job,
     evaluation.model_scorecard_job,
+    erp_crm.opportunity_enriched_job,
 ]
 
 
