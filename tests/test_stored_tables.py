@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerline import session
-from ledgerline.plans import agents, bronze, classification, erp_crm, evaluation, plant, sales, telemetry
+from ledgerline.plans import agents, bronze, classification, erp_crm, evaluation, intake, plant, sales, telemetry
 from ledgerline.streaming import jobs as streaming
 
 JOBS = [
@@ -29,6 +29,7 @@ JOBS = [
     sales.metric_model_requests_job,
     evaluation.model_scorecard_job,
     erp_crm.opportunity_enriched_job,
+    intake.order_intake_quarantine_job,
 ]
 
 
