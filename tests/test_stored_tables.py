@@ -30,6 +30,7 @@ JOBS = [
     evaluation.model_scorecard_job,
     erp_crm.opportunity_enriched_job,
     intake.order_intake_quarantine_job,
+    intake.order_intake_refresh_job,
 ]
 
 
