@@ -31,6 +31,7 @@ JOBS = [
     erp_crm.opportunity_enriched_job,
     intake.order_intake_quarantine_job,
     intake.order_intake_refresh_job,
+    intake.order_intake_repair_replay_job,
 ]
 
 
