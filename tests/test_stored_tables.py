@@ -32,6 +32,7 @@ JOBS = [
     intake.order_intake_quarantine_job,
     intake.order_intake_refresh_job,
     intake.order_intake_repair_replay_job,
+    streaming.order_intake_stream_upsert_job,
 ]
 
 
