@@ -11,28 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, language_id, mixing, packing, simhash
-from ledgerline.llm.shared import text_of
+from ledgerline.llm.shared import stored, text_of
 from ledgerline.session import checkpoint_dir, new_run_id
 
 MIN_LANGUAGE_SCORE = 0.5
-# A text's letters may be so many times as surprising as those of the middle labelled document of its language,
-# which is taken from about so many documents.
-MAX_SURPRISE, TYPICAL_DOCUMENTS = 2.25, 10_000
+# A text's letters may be so many times as surprising as those of the middle labelled document of its language.
+MAX_SURPRISE = 2.25
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no known language: no letters, no language ahead of the others, or letters that none makes likely."""
-    identified = lambda rows, carry: language_id.identified_languages(rows, docs, id_col=docs.columns[0], carry=carry, pred_col="_lang_pred",
-                                                                      score_col="_lang_score", fit_col="_lang_fit")
-    labelled = docs.filter("lang IS NOT NULL")
-    share = min(1.0, TYPICAL_DOCUMENTS / max(labelled.count(), 1))
-    some = labelled.filter(F.pmod(F.xxhash64(text_of("text")), F.lit(1_000_000)) < share * 1_000_000)
+    found = stored(language_id.identified_languages(docs, docs, id_col=docs.columns[0], carry=tuple(docs.columns[1:]), pred_col="_lang_pred",
+                                                    score_col="_lang_score", fit_col="_lang_fit"), "identified")
     known = F.col("_lang_pred") != language_id.UNDETERMINED
-    typical = identified(some, ()).filter(known).groupBy("_lang_pred").agg(F.percentile_approx("_lang_fit", 0.5).alias("fit")).collect()
+    # Counts of rounded values are few, however many documents have them.
+    fits = found.filter(known & F.col("lang").isNotNull()).groupBy("_lang_pred", F.round("_lang_fit", 3).alias("fit")).count()
+    typical = fits.groupBy("_lang_pred").agg(F.percentile("fit", 0.5, F.col("count")).alias("fit")).collect()
     least = F.lit(None).cast("double")
     for row in typical:
         least = F.when(F.col("_lang_pred") == row["_lang_pred"], MAX_SURPRISE * row["fit"]).otherwise(least)
-    found = identified(docs, tuple(docs.columns[1:]))
     fits = F.coalesce(F.col("_lang_fit") >= least, F.lit(True))  # a language without a typical document sets no limit
     return found.filter(known & (F.col("_lang_score") >= MIN_LANGUAGE_SCORE) & fits).select(docs.columns)
 
