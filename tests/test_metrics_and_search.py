@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.metrics import MetricModel, MetricRequest, UnreachableDimension, answered
-from ledgerline.operators.search import bm25_topk
+from ledgerline.operators.search import SearchRequest, bm25_topk, filtered_search
 from ledgerline.plans import erp_analytics as A
 from ledgerline.plans import plant as P
 from ledgerline.plans import sales
@@ -157,3 +157,14 @@ def test_carriers_and_warehouses_are_compared(spark, sf_small):
     card = {r.value: r.avg_days_to_ship for r in sales.fulfillment_scorecard(Tables(spark, sf_small).sales_orders).filter("dimension = 'carrier'").collect()}
     got = {r.answer_key: r.value for r in out.filter("question = 'carrier_comparison' AND metric = 'avg_days_to_ship'").collect()}
     assert got == card and len(card) > 2
+
+
+def planned(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_frequent_word_of_a_request_sends_its_notes_to_no_single_task(spark):
+    notes = spark.createDataFrame([(1, "order late"), (2, "order order")], "id long, text string")
+    found = filtered_search(notes, [SearchRequest("late order")], ["id"], "text", ["text"])
+    assert [r["id"] for r in found.orderBy("rank").collect()] == [1, 2]
+    assert "SortMergeJoin" not in planned(found)
