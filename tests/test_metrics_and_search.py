@@ -163,6 +163,14 @@ def planned(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_scores_are_summed_where_their_document_is(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red red hen")], "doc_id long, text string")
+    queries = spark.range(7, 8).select(F.col("id").alias("item_id"), F.lit("red hen").alias("text"))
+    found = bm25_topk(docs, queries)
+    assert [r["doc_id"] for r in found.orderBy("rank").collect()] == [2, 1]
+    assert not re.search(r"hashpartitioning\(_qid#\d+L?, doc_id", planned(found))
+
+
 def test_a_frequent_word_of_a_request_sends_its_notes_to_no_single_task(spark):
     notes = spark.createDataFrame([(1, "order late"), (2, "order order")], "id long, text string")
     found = filtered_search(notes, [SearchRequest("late order")], ["id"], "text", ["text"])
