@@ -12,12 +12,12 @@ many-to-one relationships is rejected rather than silently fanned out.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -132,8 +132,10 @@ class BoundModel:
         self.model = model
         self.frames = frames
 
-    def _base(self, table: str, dim_tables: set[str]) -> DataFrame:
-        """The table joined to every parent it needs, each column prefixed by its table name."""
+    def _base(self, table: str, dim_tables: set[str], numbered: Collection[str] = ()) -> DataFrame:
+        """The table joined to every parent it needs, each column prefixed by its table name.
+
+        The rows of a ``numbered`` parent that share a key are numbered from 1 in its column ``copy``."""
         tables = self.model._tables
 
         def prefixed(name: str) -> DataFrame:
@@ -151,19 +153,31 @@ class BoundModel:
         while tables[table].parent:
             table = tables[table].parent
             joined.add(table)
+        own, links = sorted(joined), {}
         for target in sorted(dim_tables - joined):
             path = self.model._parent_path(home, target)
             if path is None:
                 raise UnreachableDimension(f"table {target} is not reachable many-to-one from {home}")
             for r in path:
-                if r.parent in joined:
-                    continue
-                parent = prefixed(r.parent)
+                if r.parent not in joined:
+                    links.setdefault(r.child, []).append(r)
+                    joined.add(r.parent)
+
+        def with_parents(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+            """Parents get their own parents first, so that the finest rows are shuffled once per direct parent.
+            Those that bring others along come last, as their many columns need not be shuffled again."""
+            for r in sorted((r for name in names for r in links.get(name, ())), key=lambda r: r.parent in links):
                 cond = reduce(lambda a, b: a & b,
                               [F.col(f"{r.child}__{c}") == F.col(f"{r.parent}__{p}") for c, p in r.keys])
-                base = base.join(parent, cond, "left")
-                joined.add(r.parent)
-        return base
+                parent = prefixed(r.parent)
+                if r.parent in numbered:
+                    keys = [f"{r.parent}__{p}" for _, p in r.keys]
+                    copies = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+                    parent = parent.dropna(subset=keys).withColumn(f"{r.parent}__copy", copies)
+                rows = rows.join(with_parents(parent, [r.parent]), cond, "left")
+            return rows
+
+        return with_parents(base, own)
 
     @staticmethod
     def _qualify(expr: str, tables: Sequence[str]) -> str:
@@ -213,15 +227,40 @@ class BoundModel:
             out = out.join(r, cond, "full").select(
                 *[F.coalesce(F.col(n), F.col(f"_r_{n}")).alias(n) for n in names],
                 *[c for c in out.columns if c not in names], *[c for c in nxt.columns if c not in names])
-        cols = [F.col(n) for n in names]
-        for x in mets:
-            c = F.col(x.name)
-            if x.fill is not None:
-                c = F.coalesce(c, F.lit(x.fill))
-            if x.cast:
-                c = c.cast(x.cast)
-            cols.append(c.alias(x.name))
-        return out.select(*cols)
+        return out.select(*names, *[self._finished(x) for x in mets])
+
+    def query_sets(self, sets: Sequence[Sequence[str]], metrics: Sequence[str]) -> DataFrame:
+        """One table's metrics by each of several sets of dimensions, from one pass over its joined rows.
+
+        ``set`` numbers the sets from 0; a row's dimensions outside its set are null. Each set's rows are those
+        that ``query`` returns for it. Counts of distinct values are better asked by ``query``, as here every
+        value would be shuffled once per set."""
+        m = self.model
+        dims = [m._dims[d] for d in dict.fromkeys(d for dimensions in sets for d in dimensions)]
+        mets = [m._mets[x] for x in metrics]
+        if len({x.table for x in mets}) != 1 or not all(sets):
+            raise ValueError("sets of dimensions need metrics of one table, and none may be empty")
+        home, table_names = mets[0].table, [t.name for t in m.tables]
+        needs = {t for x in mets for t in x.needs}
+        joined = [{r.parent for t in needs | {m._dims[d].table for d in s} for r in m._parent_path(home, t) or ()} for s in sets]
+        # Parents whose key repeats multiply rows, but only for the sets that need them: the others take the first copy.
+        partly = sorted(set().union(*joined) - set.intersection(*joined))
+        base = self._base(home, needs | {d.table for d in dims}, partly)
+        single = lambda tables: reduce(lambda a, b: a & b, [F.coalesce(f"{t}__copy", F.lit(1)) == 1 for t in tables], F.lit(True))
+        numbers = F.array(*[F.when(single(t for t in partly if t not in tables), F.lit(i)) for i, tables in enumerate(joined)])
+        rows = base.select("*", F.explode(F.array_compact(numbers)).alias("set"))
+        keys = [F.when(F.col("set").isin([i for i, s in enumerate(sets) if d.name in s]), F.expr(self._qualify(d.expr, table_names)))
+                .alias(d.name) for d in dims]
+        out = rows.groupBy("set", *keys).agg(*[F.expr(self._qualify(x.expr, table_names)).alias(x.name) for x in mets])
+        return out.select("set", *[d.name for d in dims], *[self._finished(x) for x in mets])
+
+    @staticmethod
+    def _finished(metric: Metric) -> Column:
+        """A metric's column with its fill value and type."""
+        c = F.col(metric.name)
+        if metric.fill is not None:
+            c = F.coalesce(c, F.lit(metric.fill))
+        return (c.cast(metric.cast) if metric.cast else c).alias(metric.name)
 
 
 @dataclass(frozen=True)

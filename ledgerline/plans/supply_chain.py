@@ -6,11 +6,13 @@ row per order rather than one per line; regions come from small dimension tables
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.metrics import Dimension, Metric, MetricModel, MetricRequest, Relationship, Table, answered
-from ledgerline.operators.relational import broadcast_if_small, union_all
+from ledgerline.operators.relational import broadcast_if_small, top_n_per_group, union_all
 from ledgerline.plans.sales import sales_model
 from ledgerline.sources.tables import Tables
 
@@ -117,7 +119,7 @@ QUESTIONS = (
     ("backorders", (), "distinct_orders", "orders.o_orderstatus IN ('O', 'P')"),
     ("revenue_by_segment", ("segment",), "revenue", None),
 )
-TOP_CUSTOMERS = TOP_SUPPLIERS = 5
+TOP = 5  # customers and suppliers listed
 
 
 def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: DataFrame, nation: DataFrame,
@@ -129,25 +131,31 @@ def supply_chain_questions(orders: DataFrame, lineitem: DataFrame, customer: Dat
     share (ties: fewest days to ship) close the list."""
     model = supply_chain_model().bind({"orders": orders, "lineitem": lineitem, "customer": customer,
                                        "nation": nation, "region": region, "part": part})
-    parts = []
-    for question, dims, metric, where in QUESTIONS:
-        out = model.query(list(dims), [metric], where=where, where_tables=("orders",) if where else ())
-        key = F.concat_ws(" / ", *[F.col(d).cast("string") for d in dims]) if dims else F.lit("all")
-        parts.append(out.select(F.lit(question).alias("question"), key.alias("answer_key"),
-                                F.lit(metric).alias("metric"), F.col(metric).cast("double").alias("value")))
-    top = (model.query(["customer"], ["revenue"]).orderBy(F.col("revenue").desc_nulls_last(), "customer")
-           .limit(TOP_CUSTOMERS)
-           .select(F.lit("top_5_customers").alias("question"), F.col("customer").alias("answer_key"),
-                   F.lit("revenue").alias("metric"), F.col("revenue").cast("double").alias("value")))
-    measures = ["on_time_share", "avg_days_to_ship"]
-    suppliers = (model.query(["supplier"], measures)
-                  .orderBy(F.col("on_time_share").desc_nulls_last(), F.col("avg_days_to_ship").asc_nulls_last(), "supplier")
-                  .limit(TOP_SUPPLIERS)
-                  .select(F.col("supplier").cast("string").alias("answer_key"),
-                          F.explode(F.create_map(*[x for m in measures for x in (F.lit(m), F.col(m).cast("double"))]))
-                          .alias("metric", "value"))
-                  .select(F.lit("best_suppliers").alias("question"), "answer_key", "metric", "value"))
-    return union_all(parts + [top, suppliers])
+
+    def answer(question: str, key: Column, *metrics: str) -> Column:
+        return F.array(*[F.struct(F.lit(question).alias("question"), key.alias("answer_key"), F.lit(m).alias("metric"),
+                                  F.col(m).cast("double").alias("value")) for m in metrics])
+
+    def joined_key(dims: Sequence[str]) -> Column:
+        return F.concat_ws(" / ", *[F.col(d).cast("string") for d in dims]) if dims else F.lit("all")
+
+    # Counts of distinct orders and filtered questions are asked one by one, all others in one pass over the order lines.
+    single = [q for q in QUESTIONS if q[2] == "distinct_orders" or q[3]]
+    parts = [model.query(list(dims), [metric], where=where, where_tables=("orders",) if where else ())
+             .select(F.inline(answer(question, joined_key(dims), metric))) for question, dims, metric, where in single]
+    shared = [q for q in QUESTIONS if q not in single]
+    plain = list(dict.fromkeys(d for _, dims, *_ in shared for d in dims))
+    answers = [answer(question, joined_key(dims), metric) for question, dims, metric, _ in shared]
+    answers += [answer("top_5_customers", F.col("customer"), "revenue"),
+                answer("best_suppliers", F.col("supplier").cast("string"), "on_time_share", "avg_days_to_ship")]
+    found = model.query_sets([dims for _, dims, *_ in shared] + [("customer",), ("supplier",)],
+                             ["revenue", "on_time_share", "avg_days_to_ship"])
+    # Only customers and suppliers share a group and so compete for its first places: all their plain dimensions are null.
+    by_customer = F.col("set") == len(shared)
+    best = top_n_per_group(found, ["set", *plain], [
+        F.when(by_customer, F.col("revenue")).otherwise(F.col("on_time_share")).desc_nulls_last(),
+        F.when(~by_customer, F.col("avg_days_to_ship")).asc_nulls_last(), F.col("customer"), F.col("supplier")], TOP, ties=False)
+    return union_all([*parts, best.select(F.inline(F.element_at(F.array(*answers), F.col("set") + 1)))])
 
 
 def shipping_answers(sales_orders: DataFrame) -> DataFrame:

@@ -115,6 +115,36 @@ def test_best_suppliers_ship_most_on_time(spark, sf_small):
     assert all(abs(shares[k] - v) < 1e-9 for k, v in found.items())
 
 
+def test_supply_chain_questions_read_the_lines_once_for_all_sums(spark, sf_small):
+    t = Tables(spark, sf_small)
+    out = S.supply_chain_questions(t.orders, t.lineitem, t.customer, t.nation, t.region, t.part)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [l_orderkey") == 1
+
+
+def test_sets_of_dimensions_give_what_single_queries_give(spark):
+    # Made-up rows: lines without order or part, keys that repeat in every parent table but one, null dimensions.
+    frames = {
+        "lineitem": spark.createDataFrame(
+            [(1, 1, 7, 2.0, 10.0, 0.5), (1, 2, 8, 1.0, 20.0, None), (2, 9, 7, 3.0, 30.0, 0.0), (3, 1, None, 4.0, 40.0, 0.25), (None, 2, 8, 5.0, 50.0, 0.0)],
+            "l_orderkey long, l_partkey long, l_suppkey long, l_quantity double, l_extendedprice double, l_discount double"),
+        "orders": spark.createDataFrame([(1, 1, "A"), (2, 2, None), (2, 1, "B")], "o_orderkey long, o_custkey long, o_orderpriority string"),
+        "customer": spark.createDataFrame([(1, "ann", 1, "X"), (2, "bob", 2, None), (2, "bob", 1, "Y")],
+                                          "c_custkey long, c_name string, c_nationkey int, c_mktsegment string"),
+        "nation": spark.createDataFrame([(1, "Peru", 1), (2, "Mali", 5)], "n_nationkey int, n_name string, n_regionkey int"),
+        "region": spark.createDataFrame([(1, "AMERICA"), (1, "ASIA"), (None, "none")], "r_regionkey int, r_name string"),
+        "part": spark.createDataFrame([(1, "TIN CAN"), (1, "ZINC BOX"), (2, None)], "p_partkey long, p_type string"),
+    }
+    model = S.supply_chain_model().bind(frames)
+    sets, metrics = [("region",), ("category", "order_priority"), ("order_priority",), ("segment",), ("supplier",)], ["revenue", "line_count"]
+    together = model.query_sets(sets, metrics)
+    for number, dims in enumerate(sets):
+        found = together.filter(F.col("set") == number).select(*dims, *metrics).collect()
+        assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, map(tuple, model.query(dims, metrics).collect())))
+    with pytest.raises(ValueError):
+        model.query_sets([("region",), ()], metrics)
+
+
 def test_model_over_lists_counts_each_table_at_its_own_grain(spark, sf_mid):
     orders = Tables(spark, sf_mid).sales_orders
     wanted = sales.region_metrics(orders)
