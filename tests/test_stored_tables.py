@@ -51,3 +51,8 @@ def shared(spark, monkeypatch) -> Path:
 def test_tables_go_to_the_shared_folder(spark, sf_small, shared, job):
     job(spark, sf_small).count()
     assert any((shared / "lake").rglob("_SUCCESS")) or any((shared / "lake").rglob("_spark_metadata"))
+
+
+def test_a_local_cluster_counts_as_a_cluster(spark, shared, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "local-cluster[3,4,10240]")
+    assert session.lake_dir(spark) == f"{shared}/lake"
